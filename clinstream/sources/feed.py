@@ -32,14 +32,17 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_feed_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                        max_bytes_per_trigger: int | None = None) -> DataFrame:
+                        max_bytes_per_trigger: int | None = None, glob: str | None = None
+                        ) -> DataFrame:
     """Bus records from a folder of Parquet landing files, as a stream.
 
     Intake per micro-batch is bounded by files (or bytes); to bound records,
     land at most ``max_per_batch`` records per file and read one file per
-    trigger.
+    trigger.  ``glob`` picks files of the folder by name.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:
