@@ -25,16 +25,22 @@ def dated_segments(segments: DataFrame) -> DataFrame:
     return segments.where(F.col("message_date").isNotNull())
 
 
+def observations(segments: DataFrame, position: int = 5) -> DataFrame:
+    """Every OBX segment with its header columns, segment_value and OBX-``position``
+    as ``observation_value`` (unchanged; NULL when the segment is too short)."""
+    obx = filter_segments(segments, "OBX")
+    return obx.select("source", "message_no", "seq", "message_id", "patient_name",
+                      "message_date", "segment_value",
+                      hl7.element(hl7.elements(F.col("segment_value")), position)
+                      .alias("observation_value"))
+
+
 def observation_values(segments: DataFrame, position: int = 5) -> DataFrame:
     """OBX-``position`` of every OBX segment, unchanged ('None' stays a string).
 
     NULL when the segment is too short, the empty string when the field is empty.
     """
-    obx = filter_segments(segments, "OBX")
-    return obx.select("source", "message_no", "seq", "message_id", "patient_name",
-                      "message_date",
-                      hl7.element(hl7.elements(F.col("segment_value")), position)
-                      .alias("observation_value"))
+    return observations(segments, position).drop("segment_value")
 
 
 def normalize_notes(visits: DataFrame, column: str = "observation_value",

@@ -14,6 +14,9 @@ from clinstream.operators import recommend, text, topics
 from clinstream.plans import messages
 from clinstream.plans.catalog import table
 from clinstream.session import new_run_dir
+from clinstream.sources.codes import read_code_csv, write_prepared_codes
+from clinstream.sources.feed import stream_feed_landing
+from clinstream.streaming.recommend import VisitRecommender
 
 VISIT_KEY = ("source", "message_no", "seq")
 DEFAULT_SEARCH_TERM = "alcohol"
@@ -236,3 +239,33 @@ def recommend_codes_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .select(*recommend.GROUP_KEY,
                             topics.dominant_topic(F.col("weights")).alias("issue")))
     return recommend.recommend_by_topic(visit_topics, codes)
+
+
+def load_code_dictionary(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Read the dictionary CSV, prepare each code's synonym terms, store and return the table."""
+    raw = read_code_csv(spark, csv_path)
+    prepared = text.prepare_codes(raw)
+    write_prepared_codes(prepared, out_dir)
+    return spark.read.parquet(out_dir).select("code", "component", "status", "related_names",
+                                              "terms")
+
+
+def stream_visit_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and store the model on the dictionary, then recommend codes for bus visits as a stream."""
+    root = new_run_dir(spark, "visit-recommendations")
+    _, model = fit_and_store_model(spark, tables_dir, path=f"{root}/model")
+    code_docs = _code_docs_by_code(spark, tables_dir)
+    prepared = prepared_codes(spark, tables_dir).select("code", "component")
+    code_topics = (topics.score_topics(model, code_docs, ("code",))
+                   .select("code", topics.dominant_topic(F.col("weights")).alias("issue")))
+    per_code = (prepared.join(code_topics, "code")
+                .groupBy("issue", "code").agg(F.min("component").alias("component")))
+    lists = recommend.topic_code_lists(per_code).persist()
+    job = VisitRecommender(spark, model, lists, table(spark, tables_dir, "stop_terms"),
+                           f"{root}/table")
+    stream = stream_feed_landing(spark, tables_dir, glob="hl7_feed.parquet")
+    query = job.start(stream, f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return job.table.read().drop("issue")

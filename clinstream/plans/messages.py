@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinstream.operators import structure, tables
+from clinstream.operators import patients, profiles, structure, tables
 from clinstream.plans.catalog import table
+from clinstream.session import new_run_dir
+from clinstream.sources import segments as segment_store
 
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +110,78 @@ def condition_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One JSON message document per message (not written)."""
     return structure.message_documents(messages(spark, tables_dir))
+
+
+def convert_message_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """Write one JSON document per message (one per line) to a folder; returns the documents.
+
+    A rerun into the same folder replaces its earlier output.
+    """
+    docs = message_documents(spark, tables_dir)
+    out_dir = out_dir or new_run_dir(spark, "documents")
+    segment_store.write_documents(docs, out_dir)
+    return docs
+
+
+def build_segment_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                        ) -> DataFrame:
+    """Parse every landed file into the stored segment table and read it back."""
+    out_dir = out_dir or new_run_dir(spark, "segments")
+    segment_store.write_segments(segments(spark, tables_dir), out_dir)
+    return segment_store.read_segments(spark, out_dir)
+
+
+# --------------------------------------------------------------------------
+# Profiles
+# --------------------------------------------------------------------------
+
+def segment_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.segment_completeness(segments(spark, tables_dir))
+
+
+def message_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.message_type_profile(messages(spark, tables_dir))
+
+
+def observation_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.observation_value_stats(tables.observations(segments(spark, tables_dir)))
+
+
+def invalid_numeric_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.invalid_numeric_observations(
+        tables.observations(segments(spark, tables_dir)))
+
+
+def unknown_observation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.unknown_observation_codes(tables.observations(segments(spark, tables_dir)),
+                                              table(spark, tables_dir, "code_dictionary"))
+
+
+def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.duplicate_observations(tables.observations(segments(spark, tables_dir)))
+
+
+def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.duplicate_files(landed_files(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Patients by record number
+# --------------------------------------------------------------------------
+
+def patient_message_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patients.patient_message_history(messages(spark, tables_dir))
+
+
+def latest_patient_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patients.latest_patient_contact(messages(spark, tables_dir))
+
+
+def address_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patients.address_change_history(messages(spark, tables_dir))
+
+
+def link_patient_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    members = patients.pid_identifiers(index_segments(spark, tables_dir))
+    return patients.link_identifiers(members)

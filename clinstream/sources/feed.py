@@ -69,10 +69,13 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str = TOPIC,
 
 
 def to_kafka_records(df: DataFrame, key: str = "message_id", value: str = "document",
-                     topic: str = TOPIC) -> DataFrame:
-    """Shape rows as bus records: key and value as UTF-8 bytes plus the topic."""
+                     topic: str = TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shape rows as bus records: key and value as UTF-8 bytes plus the topic.
+
+    ``keep`` columns are carried in front (e.g. the message's source key).
+    """
     return df.select(
-        F.lit(topic).alias("topic"),
+        *keep, F.lit(topic).alias("topic"),
         F.when(F.col(key).isNotNull(), F.encode(F.col(key), "UTF-8")).alias("key"),
         F.encode(F.col(value), "UTF-8").alias("value"))
 
