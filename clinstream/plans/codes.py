@@ -23,6 +23,18 @@ DEFAULT_SEARCH_TERM = "alcohol"
 DEFAULT_EXCLUDED_STATUS = "which are found in whole blood"
 DEFAULT_NOTE_QUERY = "chest pain"
 
+# Dictionary rows whose related names mention 'alcohol' (case-sensitive),
+# with a non-null status other than the excluded one; standard SQL over a
+# view named code_dictionary.
+CODES_MENTIONING_TERM_SQL = """
+SELECT loinc_num, component, property, time_aspct, system, scale_typ, method_typ, class,
+       status, relatednames2, long_common_name
+FROM code_dictionary
+WHERE strpos(relatednames2, 'alcohol') > 0
+  AND status IS NOT NULL
+  AND status <> 'which are found in whole blood'
+"""
+
 
 def code_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "code_dictionary")
