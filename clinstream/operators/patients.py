@@ -6,10 +6,11 @@ patient key.  These jobs key on the record number in PID-3 instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstream.functions import hl7
+from clinstream.operators.sequence import positions, running_total
 from clinstream.session import shared_dir
 
 
@@ -54,28 +55,42 @@ def latest_patient_contact(texts: DataFrame) -> DataFrame:
 def address_change_history(texts: DataFrame) -> DataFrame:
     """Per record number, runs of consecutive messages at one address, with validity dates.
 
-    A window per record number marks where the address changes (null-safe)
-    and numbers the runs; runs are then aggregated and linked to the next
-    run's start.  Each record number's messages are sorted in one task,
-    which AQE splits when one record number dominates a partition.
+    Messages are numbered per record number in (date, source, message_no)
+    order; each message is paired with its predecessor by an equi-join on
+    (mrn, position), a change of address (null-safe) opens a run, and a
+    running total of the changes numbers the runs.  Positions and running
+    totals come from :mod:`clinstream.operators.sequence`, and neighbours
+    are found by joins on unique keys, so no single task has to hold a
+    record number with a very long history.
     """
     rows = (messages_with_mrn(texts)
             .where(F.col("mrn").isNotNull() & F.col("message_date").isNotNull())
             .select("mrn", "message_date", "source", "message_no", "patient_address"))
-    w = Window.partitionBy("mrn").orderBy("message_date", "source", "message_no")
-    prev = F.lag(F.struct("patient_address"), 1).over(w)
-    changed = F.when(prev.isNull(), F.lit(1)).when(
-        ~prev["patient_address"].eqNullSafe(F.col("patient_address")), F.lit(1)).otherwise(0)
-    marked = rows.withColumn("_chg", changed)
-    numbered = marked.withColumn(
-        "run_no", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    runs = (numbered.groupBy("mrn", "run_no")
-            .agg(F.first("patient_address").alias("patient_address"),
+    order = ["message_date", "source", "message_no"]
+    numbered = positions(rows, ["mrn"], order, out="pos")
+    prev = numbered.select(F.col("mrn").alias("_p_mrn"), (F.col("pos") + 1).alias("_p_pos"),
+                           F.col("patient_address").alias("_p_address"),
+                           F.lit(True).alias("_p_exists"))
+    paired = numbered.join(prev, (numbered["mrn"] == prev["_p_mrn"])
+                           & (numbered["pos"] == prev["_p_pos"]), "left")
+    opens = F.when(F.col("_p_exists").isNull(), F.lit(1)).when(
+        ~F.col("_p_address").eqNullSafe(F.col("patient_address")), F.lit(1)).otherwise(F.lit(0))
+    marked = paired.select("mrn", "pos", "message_date", "patient_address",
+                           opens.cast("long").alias("_open"))
+    runs_numbered = running_total(marked, ["mrn"], ["pos"], F.col("_open"), "run_no")
+    runs = (runs_numbered.groupBy("mrn", "run_no")
+            .agg(F.min(F.struct("pos", "patient_address")).alias("_first"),
                  F.min("message_date").alias("valid_from"),
-                 F.count(F.lit(1)).alias("n_messages")))
-    nxt = Window.partitionBy("mrn").orderBy("run_no")
-    return runs.select("mrn", "run_no", "patient_address", "valid_from",
-                       F.lead("valid_from", 1).over(nxt).alias("valid_to"), "n_messages")
+                 F.count(F.lit(1)).alias("n_messages"))
+            .select("mrn", F.col("run_no").cast("int").alias("run_no"),
+                    F.col("_first.patient_address").alias("patient_address"),
+                    "valid_from", "n_messages"))
+    following = runs.select(F.col("mrn").alias("_n_mrn"), (F.col("run_no") - 1).alias("_n_run"),
+                            F.col("valid_from").alias("valid_to"))
+    linked = runs.join(following, (runs["mrn"] == following["_n_mrn"])
+                       & (runs["run_no"] == following["_n_run"]), "left")
+    return linked.select("mrn", "run_no", "patient_address", "valid_from", "valid_to",
+                         "n_messages")
 
 
 # --------------------------------------------------------------------------

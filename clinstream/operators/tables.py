@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstream.functions import hl7
+from clinstream.operators.sequence import positions
 
 VISIT_COLUMNS = ["source", "message_no", "seq", "message_id", "patient_name", "message_date",
                  "reason_for_visit"]
@@ -62,17 +63,18 @@ def visits_by_name(visits: DataFrame) -> DataFrame:
 def patient_timeline(segments: DataFrame) -> DataFrame:
     """Each patient's dated segments in time order with a running ``step``.
 
-    A patient is a (patient_name, patient_address) pair; unnamed rows are
-    left out.  One sorted window per patient: the shuffle is by patient, and
-    AQE splits oversized partitions when one patient dominates.
+    A patient is a (patient_name, patient_address) pair, compared
+    null-safely; unnamed rows are left out.  Steps are computed with
+    :func:`clinstream.operators.sequence.positions`, so a patient with a
+    very long history is spread over several tasks.
     """
-    rows = dated_segments(segments).where(F.col("patient_name").isNotNull())
-    w = (Window.partitionBy("patient_name", "patient_address")
-         .orderBy("message_date", "source", "message_no", "seq"))
-    return rows.select("patient_name", "patient_address",
-                       F.row_number().over(w).cast("int").alias("step"),
-                       "source", "message_no", "seq", "message_id", "message_date",
-                       "segment_id", "segment_value")
+    rows = (dated_segments(segments).where(F.col("patient_name").isNotNull())
+            .select("patient_name", "patient_address", "source", "message_no", "seq",
+                    "message_id", "message_date", "segment_id", "segment_value"))
+    stepped = positions(rows, ["patient_name", "patient_address"],
+                        ["message_date", "source", "message_no", "seq"], out="step")
+    return stepped.select("patient_name", "patient_address", "step", "source", "message_no",
+                          "seq", "message_id", "message_date", "segment_id", "segment_value")
 
 
 def scrub_values(df: DataFrame, columns: tuple[str, ...] = ("message_id", "patient_name",

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from clinstream.operators import recommend, text, topics
 from clinstream.plans import messages
-from clinstream.plans.catalog import table
-from clinstream.session import new_run_dir
+from clinstream.plans.catalog import table, table_path
+from clinstream.session import new_run_dir, shared_dir
+from clinstream.sources import storage
 from clinstream.sources.codes import read_code_csv, write_prepared_codes
 from clinstream.sources.feed import stream_feed_landing
 from clinstream.streaming.recommend import VisitRecommender
@@ -183,12 +184,23 @@ def recommend_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_and_store_model(spark: SparkSession, tables_dir: str, path: str | None = None,
                         k: int = topics.DEFAULT_K, seed: int = topics.DEFAULT_SEED
                         ) -> tuple[str, PipelineModel]:
-    """Fit the topic model once on the code documents, store it, and load it back."""
-    docs = tokenize_code_terms(spark, tables_dir)
-    vocabulary = topics.fit_vocabulary(docs)
-    model = topics.fit_topic_model(docs, vocabulary, k=k, seed=seed)
-    path = path or f"{new_run_dir(spark, 'topic-model')}/model"
-    model.write().overwrite().save(path)
+    """The topic model of the code dictionary, fitted once and stored.
+
+    Without ``path`` the model lives under the shared folder, keyed by the
+    dictionary's files (names, sizes, times) and the model parameters, so
+    every job that scores with it loads the same stored model, and a changed
+    dictionary gets a new one.
+    """
+    if path is None:
+        dictionary = table_path(tables_dir, "code_dictionary")
+        key = f"{storage.fingerprint(spark, dictionary)}-k{k}-s{seed}"
+        path = f"{shared_dir(spark)}/topic-models/{key}"
+    if not storage.is_done(spark, path):
+        docs = tokenize_code_terms(spark, tables_dir)
+        vocabulary = topics.fit_vocabulary(docs)
+        model = topics.fit_topic_model(docs, vocabulary, k=k, seed=seed)
+        model.write().overwrite().save(path)
+        storage.mark_done(spark, path)
     return path, PipelineModel.load(path)
 
 
@@ -265,7 +277,7 @@ def load_code_dictionary(spark: SparkSession, csv_path: str, out_dir: str) -> Da
 def stream_visit_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and store the model on the dictionary, then recommend codes for bus visits as a stream."""
     root = new_run_dir(spark, "visit-recommendations")
-    _, model = fit_and_store_model(spark, tables_dir, path=f"{root}/model")
+    _, model = fit_and_store_model(spark, tables_dir)
     code_docs = _code_docs_by_code(spark, tables_dir)
     prepared = prepared_codes(spark, tables_dir).select("code", "component")
     code_topics = (topics.score_topics(model, code_docs, ("code",))

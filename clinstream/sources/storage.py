@@ -9,6 +9,8 @@ with its own commit protocol.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -76,3 +78,29 @@ def latest_version(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
         return None
     newest = max(names, key=int)
     return int(newest), _read_small_file(spark, f"{log_dir.rstrip('/')}/{newest}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times).
+
+    It changes whenever the data at ``path`` is rewritten, so it can key
+    results derived from that data.
+    """
+    fs, p = _fs_and_path(spark, path)
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:24]
+
+
+def mark_done(spark: SparkSession, folder: str) -> None:
+    """Leave a marker saying ``folder`` was written completely."""
+    fs, p = _fs_and_path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_COMPLETE"), True).close()
+
+
+def is_done(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder.rstrip('/')}/_COMPLETE")
