@@ -15,14 +15,14 @@ from clinstream.functions import hl7
 from clinstream.functions.time import utc_date
 from clinstream.operators import feed as feed_ops
 from clinstream.operators import tables
-from clinstream.plans.catalog import table
+from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
 from clinstream.sources.feed import stream_feed_landing
 from clinstream.streaming.ingest import FeedIngest
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "hl7_feed")
+    return spread(table(spark, tables_dir, "hl7_feed"))
 
 
 def decode_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

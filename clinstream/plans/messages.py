@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinstream.operators import patients, profiles, structure, tables
-from clinstream.plans.catalog import table
+from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
 from clinstream.sources import segments as segment_store
 
@@ -22,7 +22,7 @@ def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of every landed file: source, message_no, message."""
-    return structure.split_messages(landed_files(spark, tables_dir))
+    return structure.split_messages(spread(landed_files(spark, tables_dir)))
 
 
 def split_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
