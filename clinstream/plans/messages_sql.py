@@ -9,7 +9,7 @@ checks of the jobs.
 
 # White space stripped from line ends: ASCII spaces and controls \t \n \v \f \r,
 # the separators \x1c-\x1f, NEL, no-break space and the Unicode spaces.
-_WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+WHITESPACE = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
        r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 
 # Every message of every landed file.  A private-use character marks lines
@@ -33,14 +33,14 @@ FROM (
              list_transform(
                string_split(replace(replace(content, chr(13) || chr(10), chr(13)),
                                     chr(10), chr(13)), chr(13)),
-               lambda l: regexp_replace(l, '^{_WS}+|{_WS}+$', '', 'g')),
+               lambda l: regexp_replace(l, '^{WHITESPACE}+|{WHITESPACE}+$', '', 'g')),
              lambda l: length(l) > 0) AS kept
     FROM hl7_files))
 """
 
-_MESSAGES = f"messages AS ({LANDED_MESSAGES_SQL})"
+MESSAGES_CTE = f"messages AS ({LANDED_MESSAGES_SQL})"
 
-_HEADERS = r"""
+HEADERS_CTE = r"""
 headers AS (
   SELECT source, message_no, message, first_line, is_msh, lines,
          CASE WHEN is_msh THEN nullif(string_split(first_line, '|')[10], '') END AS message_id,
@@ -67,7 +67,7 @@ headers AS (
     FROM messages))
 """
 
-_SEGMENTS = r"""
+SEGMENTS_CTE = r"""
 segments AS (
   SELECT source, message_no, message_id, message_date, patient_name, patient_address,
          segment_id, seq,
@@ -86,7 +86,7 @@ segments AS (
   CROSS JOIN LATERAL (SELECT split_part(segment_value, '|', 1) AS segment_id))
 """
 
-_OBSERVATIONS = """
+OBSERVATIONS_CTE = """
 observations AS (
   SELECT source, message_no, seq, message_id, patient_name, message_date, segment_value,
          string_split(segment_value, '|')[6] AS observation_value,
@@ -94,58 +94,58 @@ observations AS (
   FROM segments WHERE segment_id = 'OBX')
 """
 
-SPLIT_MESSAGES_SQL = f"WITH {_MESSAGES} SELECT source, message_no, message FROM messages"
+SPLIT_MESSAGES_SQL = f"WITH {MESSAGES_CTE} SELECT source, message_no, message FROM messages"
 
-MESSAGE_HEADERS_SQL = (f"WITH {_MESSAGES}, {_HEADERS} "
+MESSAGE_HEADERS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE} "
                        "SELECT source, message_no, message_id, message_date FROM headers")
 
-PATIENT_NAMES_SQL = (f"WITH {_MESSAGES}, {_HEADERS} "
+PATIENT_NAMES_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE} "
                      "SELECT source, message_no, patient_name FROM headers")
 
-PATIENT_ADDRESSES_SQL = (f"WITH {_MESSAGES}, {_HEADERS} "
+PATIENT_ADDRESSES_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE} "
                          "SELECT source, message_no, patient_address FROM headers")
 
-MESSAGE_PATIENTS_SQL = (f"WITH {_MESSAGES}, {_HEADERS} "
+MESSAGE_PATIENTS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE} "
                         "SELECT source, message_no, message_id, patient_name, patient_address "
                         "FROM headers")
 
 # Header values with apostrophes and backslashes deleted.
-SCRUBBED_PATIENTS_SQL = (f"WITH {_MESSAGES}, {_HEADERS} "
+SCRUBBED_PATIENTS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE} "
                          "SELECT source, message_no, "
                          "regexp_replace(message_id, '[''\\\\]', '', 'g') AS message_id, "
                          "regexp_replace(patient_name, '[''\\\\]', '', 'g') AS patient_name, "
                          "regexp_replace(patient_address, '[''\\\\]', '', 'g') "
                          "AS patient_address FROM headers")
 
-INDEX_SEGMENTS_SQL = (f"WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS} "
+INDEX_SEGMENTS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE} "
                       "SELECT source, message_no, seq, segment_id, occurrence, segment_value "
                       "FROM segments")
 
-SEGMENT_FIELD_COUNTS_SQL = (f"WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS} "
+SEGMENT_FIELD_COUNTS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE} "
                             "SELECT source, message_no, seq, field_count, valued_count "
                             "FROM segments")
 
-SEGMENT_TABLE_SQL = (f"WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS} "
+SEGMENT_TABLE_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE} "
                      "SELECT source, message_no, message_id, message_date, patient_name, "
                      "patient_address, segment_id, seq, occurrence, segment_value, field_count, "
                      "valued_count FROM segments")
 
-DATED_SEGMENTS_SQL = (f"WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS} "
+DATED_SEGMENTS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE} "
                       "SELECT source, message_no, message_id, message_date, patient_name, "
                       "patient_address, segment_id, seq, occurrence, segment_value, field_count, "
                       "valued_count FROM segments WHERE message_date IS NOT NULL")
 
-OBSERVATION_VALUES_SQL = (f"WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}, {_OBSERVATIONS} "
+OBSERVATION_VALUES_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE} "
                           "SELECT source, message_no, seq, message_id, patient_name, "
                           "message_date, observation_value FROM observations")
 
-VISIT_REASONS_SQL = (f"WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}, {_OBSERVATIONS} "
+VISIT_REASONS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE} "
                      "SELECT source, message_no, seq, message_id, patient_name, message_date, "
                      "replace(observation_value, '_', ' ') AS reason_for_visit "
                      "FROM observations")
 
 MESSAGE_TYPE_PROFILE_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}
+WITH {MESSAGES_CTE}, {HEADERS_CTE}
 SELECT CASE WHEN is_msh THEN nullif(string_split(first_line, '|')[9], '') END AS message_type,
        count(*) AS n_messages,
        avg(len(lines)) AS avg_segments,
@@ -157,7 +157,7 @@ FROM headers GROUP BY 1
 """
 
 SEGMENT_COMPLETENESS_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}
 SELECT segment_id, count(*) AS n_segments,
        count(DISTINCT (source, message_no)) AS n_messages,
        avg(CASE WHEN field_count > 0 THEN valued_count / field_count END) AS avg_fill,
@@ -166,7 +166,7 @@ FROM segments GROUP BY segment_id
 """
 
 CONDITION_OUTCOMES_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}, {_OBSERVATIONS}
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE}
 SELECT parts[4] AS condition, observation_value AS value,
        count(DISTINCT (source, message_no)) AS n_messages,
        min(message_date) AS first_date, max(message_date) AS last_date
@@ -175,7 +175,7 @@ GROUP BY parts[4], observation_value
 """
 
 UNKNOWN_OBSERVATION_CODES_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}, {_OBSERVATIONS},
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE},
 coded AS (SELECT source, message_no, nullif(split_part(parts[4], '^', 1), '') AS code
           FROM observations)
 SELECT code, count(*) AS n_segments, count(DISTINCT (source, message_no)) AS n_messages
@@ -184,7 +184,7 @@ WHERE code IS NOT NULL AND code NOT IN (SELECT loinc_num FROM code_dictionary)
 GROUP BY code
 """
 
-_NUMERIC_OBSERVATIONS = """
+NUMERIC_OBSERVATIONS_CTE = """
 numeric_obs AS (
   SELECT source, message_no, seq, message_id, observation_value,
          nullif(split_part(parts[4], '^', 1), '') AS code,
@@ -197,7 +197,7 @@ numeric_obs AS (
 """
 
 OBSERVATION_VALUE_STATS_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}, {_OBSERVATIONS}, {_NUMERIC_OBSERVATIONS}
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE}, {NUMERIC_OBSERVATIONS_CTE}
 SELECT code, count(*) AS n_values, count(CASE WHEN is_number THEN 1 END) AS n_numeric,
        min(CASE WHEN is_number THEN CAST(trimmed AS DOUBLE) END) AS min_value,
        max(CASE WHEN is_number THEN CAST(trimmed AS DOUBLE) END) AS max_value,
@@ -206,13 +206,13 @@ FROM numeric_obs WHERE code IS NOT NULL GROUP BY code
 """
 
 INVALID_NUMERIC_OBSERVATIONS_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}, {_SEGMENTS}, {_OBSERVATIONS}, {_NUMERIC_OBSERVATIONS}
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE}, {NUMERIC_OBSERVATIONS_CTE}
 SELECT source, message_no, seq, message_id, code, observation_value
 FROM numeric_obs WHERE NOT is_number
 """
 
 PATIENT_MESSAGE_HISTORY_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS}
+WITH {MESSAGES_CTE}, {HEADERS_CTE}
 SELECT mrn, count(*) AS n_messages, count(DISTINCT message_id) AS n_control_ids,
        count(DISTINCT source) AS n_files, min(message_date) AS first_date,
        max(message_date) AS last_date
@@ -220,7 +220,7 @@ FROM headers WHERE mrn IS NOT NULL GROUP BY mrn
 """
 
 LATEST_PATIENT_CONTACT_SQL = f"""
-WITH {_MESSAGES}, {_HEADERS},
+WITH {MESSAGES_CTE}, {HEADERS_CTE},
 ranked AS (
   SELECT mrn, patient_name, patient_address, message_id, message_date,
          count(*) OVER (PARTITION BY mrn) AS n_messages,
