@@ -22,20 +22,11 @@ REPETITION_SEP = "~"
 SEGMENT_SEP = "\r"
 
 
-def lit_str(s: str) -> Column:
-    return F.lit(s)
-
-
 def normalize_line_ends(text: Column) -> Column:
     """CRLF and lone LF become CR."""
     return F.regexp_replace(text, r"\r\n|\n", "\r")
 
 
-def strip_ws(text: Column) -> Column:
-    """Remove leading and trailing white space (tabs included, unlike ``trim``)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def segment_lines(message: Column) -> Column:
     """The CR-separated lines of a message, one per segment."""
     return F.split(message, SEGMENT_SEP, -1)

@@ -56,10 +56,6 @@ DOCUMENT_ENVELOPE = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
-MESSAGE_DOCUMENT = T.StructType([f for f in DOCUMENT_ENVELOPE.fields
-                                 if f.name not in ("segments", "_corrupt")]
-                                + [T.StructField("segments", SEGMENTS)])
-
 HEADER = ["message_id", "message_date", "patient_name", "patient_address"]
 
 
