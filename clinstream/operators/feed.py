@@ -106,14 +106,46 @@ def classify_records(feed: DataFrame) -> DataFrame:
         F.size("_segs").cast("int").alias("segment_count"))
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated on the computed columns.
+
+    A plain ``where`` on a decoded column is pushed below the projection
+    that parses the JSON, and the parse is then repeated inside the filter
+    once per reference.  Emitting kept rows through a generator leaves the
+    parse in one place: each record is parsed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """Accepted records of :func:`classify_records`."""
+    return keep_where(classified, F.col("reason").isNull())
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """Rejected records of :func:`classify_records`."""
+    return keep_where(classified, F.col("reason").isNotNull())
+
+
+def unique_records(feed: DataFrame) -> DataFrame:
+    """One row per (partition, offset): redelivered copies are identical, so any one is kept."""
+    return feed.dropDuplicates(["partition", "offset"])
+
+
 def accepted_records(feed: DataFrame, *columns: str, distinct: bool = True) -> DataFrame:
     """Accepted records with the chosen columns (partition and offset always included).
 
-    With ``distinct`` the redelivered copies of a (partition, offset) are
-    dropped after the projection, so only the needed columns shuffle.
+    With ``distinct`` redelivered copies of a (partition, offset) are
+    dropped: after the projection when only header columns are asked for
+    (so few bytes shuffle), before decoding when the segments are (the raw
+    JSON is more compact than the decoded arrays, and each record is then
+    decoded once).
     """
     cols = ["partition", "offset"] + [c for c in columns if c not in ("partition", "offset")]
-    out = classify_records(feed).where(F.col("reason").isNull()).select(*cols)
+    if distinct and "segments" in cols:
+        return accepted(classify_records(unique_records(feed))).select(*cols)
+    out = accepted(classify_records(feed)).select(*cols)
     return out.dropDuplicates(["partition", "offset"]) if distinct else out
 
 
@@ -124,8 +156,7 @@ def decode_feed_documents(feed: DataFrame) -> DataFrame:
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """One row per rejected record: partition, offset, arrival, reason, value (bytes unchanged)."""
-    return (classify_records(feed)
-            .where(F.col("reason").isNotNull())
+    return (rejected(classify_records(feed))
             .select("partition", "offset", "arrival", "reason", "value")
             .dropDuplicates(["partition", "offset"]))
 

@@ -138,10 +138,14 @@ def link_identifiers(membership: DataFrame, checkpoint_every: int = 2,
                        .groupBy("group").agg(F.min("label").alias("g_label")))
         new_labels = (members.join(group_label, "group")
                       .groupBy("identifier").agg(F.min("g_label").alias("label")))
+        if (i + 1) % checkpoint_every == 0:
+            new_labels = new_labels.checkpoint()
+        else:
+            new_labels = new_labels.persist()
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "identifier")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels.checkpoint() if (i + 1) % checkpoint_every == 0 or not changed \
-            else new_labels.persist()
+        labels.unpersist()
+        labels = new_labels
         if not changed:
             break
     members.unpersist()

@@ -71,7 +71,7 @@ def _first_msh_fields(segments_col: str = "segments") -> tuple:
 
 
 def _accepted_with_msh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = feed_ops.classify_records(feed(spark, tables_dir)).where(F.col("reason").isNull())
+    docs = feed_ops.accepted(feed_ops.classify_records(feed(spark, tables_dir)))
     facility, message_type = _first_msh_fields()
     return (docs.select("partition", "offset", "arrival", "message_id", "message_date",
                         "patient_name", "patient_address",
@@ -90,8 +90,8 @@ def message_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def control_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Control IDs held by two or more accepted records, with document and arrival spread."""
-    docs = (feed_ops.classify_records(feed(spark, tables_dir))
-            .where(F.col("reason").isNull() & F.col("message_id").isNotNull())
+    docs = (feed_ops.accepted(feed_ops.classify_records(feed(spark, tables_dir)))
+            .where(F.col("message_id").isNotNull())
             .select("partition", "offset", "arrival", "message_id", F.sha2("value", 256)
                     .alias("doc_hash"))
             .dropDuplicates(["partition", "offset"]))
@@ -150,14 +150,26 @@ def approx_daily_patients(spark: SparkSession, tables_dir: str, rsd: float = 0.0
                          F.count(patient)).alias("approx_patients")))
 
 
-def field_value_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per field address: entries, messages, longest value and approximate distinct values."""
+def field_value_profile(spark: SparkSession, tables_dir: str, lg_config_k: int = 14
+                        ) -> DataFrame:
+    """Per field address: entries, messages, longest value and approximate distinct values.
+
+    Two aggregation levels: per (field, record) the entry count, the longest
+    value and an HLL sketch of the values; per field the sums, the record
+    count and the estimate of the merged sketches.  Sketches are mergeable
+    and small, so memory stays bounded however many records a field has
+    (2^14 buckets: about 0.8% relative error).
+    """
     fields = feed_ops.feed_fields(feed(spark, tables_dir))
-    return (fields.groupBy("field_id")
-            .agg(F.count(F.lit(1)).alias("n_entries"),
-                 F.countDistinct("partition", "offset").alias("n_messages"),
-                 F.max(F.length("field_value")).cast("int").alias("max_length"),
-                 F.approx_count_distinct("field_value", rsd).alias("approx_distinct")))
+    per_record = (fields.groupBy("field_id", "partition", "offset")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.max(F.length("field_value")).alias("m"),
+                       F.hll_sketch_agg("field_value", lg_config_k).alias("sk")))
+    return (per_record.groupBy("field_id")
+            .agg(F.sum("n").cast("long").alias("n_entries"),
+                 F.count(F.lit(1)).alias("n_messages"),
+                 F.max("m").cast("int").alias("max_length"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("approx_distinct")))
 
 
 # --------------------------------------------------------------------------
