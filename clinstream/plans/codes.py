@@ -286,10 +286,10 @@ def stream_visit_recommendations(spark: SparkSession, tables_dir: str) -> DataFr
                 .groupBy("issue", "code").agg(F.min("component").alias("component")))
     lists = recommend.topic_code_lists(per_code).persist()
     job = VisitRecommender(spark, model, lists, table(spark, tables_dir, "stop_terms"),
-                           f"{root}/table")
+                           f"{root}/results")
     stream = stream_feed_landing(spark, tables_dir, glob="hl7_feed.parquet")
     query = job.start(stream, f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return job.table.read().drop("issue")
+    return job.read()
