@@ -178,10 +178,12 @@ def field_value_profile(spark: SparkSession, tables_dir: str, lg_config_k: int =
 
 def run_feed_ingest(spark: SparkSession, landing: str, contacts: DataFrame | None,
                     max_files_per_trigger: int | None = None, preview_rows: int = 0,
-                    label: str = "ingest", glob: str | None = None) -> FeedIngest:
+                    label: str = "ingest", glob: str | None = None, patients: bool = True,
+                    field_events: bool = True) -> FeedIngest:
     """Stream a bus landing folder to its end into a fresh target folder."""
     root = new_run_dir(spark, label)
-    target = FeedIngest(spark, f"{root}/tables", preview_rows=preview_rows)
+    target = FeedIngest(spark, f"{root}/tables", patients_enabled=patients,
+                        field_events_enabled=field_events, preview_rows=preview_rows)
     if contacts is not None:
         target.start_patients_from(contacts)
     stream = stream_feed_landing(spark, landing, max_files_per_trigger=max_files_per_trigger,
@@ -197,17 +199,17 @@ def _ingest_from_tables(spark: SparkSession, tables_dir: str, **kw) -> FeedInges
 
 def ingest_feed_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus into the patient table seeded with the current contacts; return the table."""
-    return _ingest_from_tables(spark, tables_dir).patients.read()
+    return _ingest_from_tables(spark, tables_dir, field_events=False).patients.read()
 
 
 def ingest_feed_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus into the field-event table; return the table."""
-    return _ingest_from_tables(spark, tables_dir).field_events.read()
+    return _ingest_from_tables(spark, tables_dir, patients=False).field_events.read()
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus; return the rejects table (undecodable records with their reason)."""
-    return _ingest_from_tables(spark, tables_dir).read_rejects()
+    return _ingest_from_tables(spark, tables_dir, field_events=False).read_rejects()
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus into the field-event table, then compact it; return the compacted table."""
-    return _ingest_from_tables(spark, tables_dir).field_events.compact()
+    return _ingest_from_tables(spark, tables_dir, patients=False).field_events.compact()
 
 
 def feed_documents_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
