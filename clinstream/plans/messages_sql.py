@@ -231,3 +231,127 @@ ranked AS (
 SELECT mrn, patient_name, patient_address, message_id, message_date, n_messages
 FROM ranked WHERE rn = 1
 """
+
+FIELDS_CTE = """
+fields AS (
+  SELECT source, message_no, seq, f.field_id AS field_id, f.field_value AS field_value
+  FROM (
+    SELECT source, message_no, seq,
+           unnest(CASE WHEN segment_id = 'MSH'
+                       THEN list_prepend({'field_id': 'MSH_1', 'field_value': '|'}, flds)
+                       ELSE flds END) AS f
+    FROM (
+      SELECT source, message_no, seq, segment_id,
+             list_filter(
+               list_transform(string_split(segment_value, '|')[2:],
+                              lambda v, i: {'field_id': segment_id || '_' || CAST(
+                                              i + CASE WHEN segment_id = 'MSH' THEN 1 ELSE 0 END
+                                              AS VARCHAR),
+                                            'field_value': v}),
+               lambda x: length(x.field_value) > 0) AS flds
+      FROM segments)))
+"""
+
+REPETITIONS_CTE = """
+repetitions AS (
+  SELECT source, message_no, seq, field_id, r.rep AS rep, r.field_value AS field_value
+  FROM (
+    SELECT source, message_no, seq, field_id,
+           unnest(list_filter(
+             list_transform(string_split(field_value, '~'),
+                            lambda v, k: {'rep': CAST(k AS INTEGER), 'field_value': v}),
+             lambda x: length(x.field_value) > 0)) AS r
+    FROM fields WHERE contains(field_value, '~') AND field_id <> 'MSH_2'))
+"""
+
+INDEX_FIELDS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {FIELDS_CTE} "
+                    "SELECT source, message_no, seq, field_id, field_value FROM fields")
+
+FIELD_COMPONENTS_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {FIELDS_CTE}
+SELECT source, message_no, seq, c.field_id AS field_id, c.field_value AS field_value
+FROM (
+  SELECT source, message_no, seq,
+         unnest(list_filter(
+           list_transform(string_split(field_value, '^'),
+                          lambda v, m: {{'field_id': field_id || '_' || CAST(m AS VARCHAR),
+                                         'field_value': v}}),
+           lambda x: length(x.field_value) > 0)) AS c
+  FROM fields
+  WHERE NOT contains(field_value, '~') AND field_id <> 'MSH_2' AND contains(field_value, '^'))
+"""
+
+FIELD_REPETITIONS_SQL = (f"WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {FIELDS_CTE}, "
+                         f"{REPETITIONS_CTE} "
+                         "SELECT source, message_no, seq, field_id, rep, field_value "
+                         "FROM repetitions")
+
+REPETITION_COMPONENTS_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {FIELDS_CTE}, {REPETITIONS_CTE}
+SELECT source, message_no, seq, c.field_id AS field_id, rep, c.field_value AS field_value
+FROM (
+  SELECT source, message_no, seq, rep,
+         unnest(list_filter(
+           list_transform(string_split(field_value, '^'),
+                          lambda v, m: {{'field_id': field_id || '_' || CAST(m AS VARCHAR),
+                                         'field_value': v}}),
+           lambda x: length(x.field_value) > 0)) AS c
+  FROM repetitions WHERE contains(field_value, '^'))
+"""
+
+FLAG_MALFORMED_MESSAGES_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}
+SELECT source, message_no, problem, message_id, message_date, patient_name, patient_address
+FROM (
+  SELECT *, unnest(list_filter([
+           CASE WHEN NOT is_msh THEN 'no_msh' END,
+           CASE WHEN is_msh AND message_id IS NULL THEN 'no_control_id' END,
+           CASE WHEN is_msh AND message_date IS NULL THEN 'no_date' END,
+           CASE WHEN NOT has_pid THEN 'no_pid' END,
+           CASE WHEN has_pid AND patient_name IS NULL THEN 'no_name' END,
+           CASE WHEN has_pid AND patient_address IS NULL THEN 'no_address' END],
+         lambda p: p IS NOT NULL)) AS problem
+  FROM (SELECT *, list_contains(list_transform(lines, lambda l: split_part(l, '|', 1)),
+                                'PID') AS has_pid
+        FROM headers))
+"""
+
+DUPLICATE_OBSERVATIONS_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE}
+SELECT source, message_no, any_value(message_id) AS message_id, parts[4] AS condition,
+       observation_value, count(*) AS n
+FROM observations
+GROUP BY source, message_no, parts[4], observation_value
+HAVING count(*) >= 2
+"""
+
+PATIENT_TIMELINE_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}
+SELECT patient_name, patient_address,
+       CAST(row_number() OVER (PARTITION BY patient_name, patient_address
+                               ORDER BY message_date, source, message_no, seq) AS INTEGER) AS step,
+       source, message_no, seq, message_id, message_date, segment_id, segment_value
+FROM segments WHERE message_date IS NOT NULL AND patient_name IS NOT NULL
+"""
+
+ADDRESS_CHANGE_HISTORY_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE},
+dated AS (SELECT mrn, message_date, source, message_no, patient_address
+          FROM headers WHERE mrn IS NOT NULL AND message_date IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1
+                 WHEN lag(patient_address) OVER w IS DISTINCT FROM patient_address THEN 1
+                 ELSE 0 END AS opens
+  FROM dated WINDOW w AS (PARTITION BY mrn ORDER BY message_date, source, message_no)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY mrn ORDER BY message_date, source, message_no
+                             ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM marked),
+runs AS (
+  SELECT mrn, run_no, any_value(patient_address) AS patient_address,
+         min(message_date) AS valid_from, count(*) AS n_messages
+  FROM numbered GROUP BY mrn, run_no)
+SELECT mrn, CAST(run_no AS INTEGER) AS run_no, patient_address, valid_from,
+       lead(valid_from) OVER (PARTITION BY mrn ORDER BY run_no) AS valid_to, n_messages
+FROM runs
+"""

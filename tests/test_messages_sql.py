@@ -35,6 +35,14 @@ PAIRS = {
                                      sql.INVALID_NUMERIC_OBSERVATIONS_SQL),
     "patient_message_history": (jobs.patient_message_history, sql.PATIENT_MESSAGE_HISTORY_SQL),
     "latest_patient_contact": (jobs.latest_patient_contact, sql.LATEST_PATIENT_CONTACT_SQL),
+    "index_fields": (jobs.index_fields, sql.INDEX_FIELDS_SQL),
+    "field_components": (jobs.field_components, sql.FIELD_COMPONENTS_SQL),
+    "field_repetitions": (jobs.field_repetitions, sql.FIELD_REPETITIONS_SQL),
+    "repetition_components": (jobs.repetition_components, sql.REPETITION_COMPONENTS_SQL),
+    "flag_malformed_messages": (jobs.flag_malformed_messages, sql.FLAG_MALFORMED_MESSAGES_SQL),
+    "duplicate_observations": (jobs.duplicate_observations, sql.DUPLICATE_OBSERVATIONS_SQL),
+    "patient_timeline": (jobs.patient_timeline, sql.PATIENT_TIMELINE_SQL),
+    "address_change_history": (jobs.address_change_history, sql.ADDRESS_CHANGE_HISTORY_SQL),
 }
 
 
