@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstream.functions import hl7
+from clinstream.operators.profiles import NUMERIC_PATTERN
 from clinstream.operators.sequence import positions, running_total
 from clinstream.session import shared_dir
 
@@ -93,6 +94,41 @@ def address_change_history(texts: DataFrame) -> DataFrame:
                          "n_messages")
 
 
+def observation_trends(observations: DataFrame, mrns: DataFrame) -> DataFrame:
+    """Each patient's numeric results per observation code, in time order, with the change
+    from the previous result.
+
+    ``observations`` are OBX rows with ``segment_value`` and
+    ``observation_value``; ``mrns`` maps (source, message_no) to the record
+    number.  Only NM results whose value is a number, with a date, a record
+    number and a code, are kept.  Steps come from the skew-safe positions of
+    :mod:`clinstream.operators.sequence`, and the previous result is found by
+    an equi-join on (mrn, code, step - 1), so a long history is spread over
+    several tasks.
+    """
+    parts = hl7.elements(F.col("segment_value"))
+    trimmed = F.regexp_replace(F.col("observation_value"), r"^\s+|\s+$", "")
+    rows = (observations
+            .where((hl7.element(parts, 2) == F.lit("NM")) & F.col("message_date").isNotNull()
+                   & trimmed.rlike(NUMERIC_PATTERN))
+            .select("source", "message_no", "seq", "message_date",
+                    F.nullif(F.substring_index(hl7.element(parts, 3), "^", 1), F.lit(""))
+                    .alias("code"),
+                    trimmed.cast("double").alias("value"))
+            .where(F.col("code").isNotNull())
+            .join(mrns.where(F.col("mrn").isNotNull()), ["source", "message_no"]))
+    stepped = positions(rows, ["mrn", "code"], ["message_date", "source", "message_no", "seq"],
+                        out="step")
+    prev = stepped.select(F.col("mrn").alias("_mrn"), F.col("code").alias("_code"),
+                          (F.col("step") + 1).alias("_next"),
+                          F.col("value").alias("previous_value"))
+    joined = stepped.join(prev, (stepped["mrn"] == prev["_mrn"]) & (stepped["code"] == prev["_code"])
+                          & (stepped["step"] == prev["_next"]), "left")
+    return joined.select("mrn", "code", "step", "message_date", "source", "message_no", "seq",
+                         "value", "previous_value",
+                         (F.col("value") - F.col("previous_value")).alias("change"))
+
+
 # --------------------------------------------------------------------------
 # Identifier linking
 # --------------------------------------------------------------------------

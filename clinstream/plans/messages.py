@@ -185,3 +185,10 @@ def address_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_patient_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = patients.pid_identifiers(index_segments(spark, tables_dir))
     return patients.link_identifiers(members)
+
+
+def observation_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's numeric results per code in time order, with the change between results."""
+    texts = messages(spark, tables_dir)
+    mrns = patients.messages_with_mrn(texts).select("source", "message_no", "mrn")
+    return patients.observation_trends(tables.observations(structure.segment_table(texts)), mrns)

@@ -355,3 +355,23 @@ SELECT mrn, CAST(run_no AS INTEGER) AS run_no, patient_address, valid_from,
        lead(valid_from) OVER (PARTITION BY mrn ORDER BY run_no) AS valid_to, n_messages
 FROM runs
 """
+
+OBSERVATION_TRENDS_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE},
+numeric_results AS (
+  SELECT o.source, o.message_no, o.seq, o.message_date, h.mrn,
+         nullif(split_part(o.parts[4], '^', 1), '') AS code,
+         CAST(trim(o.observation_value, chr(9) || chr(10) || chr(11) || chr(12) || chr(13)
+                   || ' ') AS DOUBLE) AS value
+  FROM observations o JOIN headers h USING (source, message_no)
+  WHERE o.parts[3] = 'NM' AND o.message_date IS NOT NULL AND h.mrn IS NOT NULL
+    AND regexp_full_match(trim(o.observation_value, chr(9) || chr(10) || chr(11) || chr(12)
+                               || chr(13) || ' '), '[+-]?[0-9]+(\\.[0-9]+)?')),
+ordered AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS step, lag(value) OVER w AS previous_value
+  FROM numeric_results WHERE code IS NOT NULL
+  WINDOW w AS (PARTITION BY mrn, code ORDER BY message_date, source, message_no, seq))
+SELECT mrn, code, step, message_date, source, message_no, seq, value, previous_value,
+       value - previous_value AS change
+FROM ordered
+"""

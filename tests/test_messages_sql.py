@@ -43,6 +43,7 @@ PAIRS = {
     "duplicate_observations": (jobs.duplicate_observations, sql.DUPLICATE_OBSERVATIONS_SQL),
     "patient_timeline": (jobs.patient_timeline, sql.PATIENT_TIMELINE_SQL),
     "address_change_history": (jobs.address_change_history, sql.ADDRESS_CHANGE_HISTORY_SQL),
+    "observation_trends": (jobs.observation_trends, sql.OBSERVATION_TRENDS_SQL),
 }
 
 
