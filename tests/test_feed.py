@@ -131,8 +131,10 @@ def test_field_events_and_compaction(spark, small_tables, tmp_path):
 
 def test_batch_row_counts_report_each_table(spark, small_tables):
     rows = bus.batch_row_counts(spark, small_tables).collect()
-    assert {r.table for r in rows} == {"patients", "field_events"}
+    assert {r.table for r in rows} == {"bus_records", "rejects", "patients", "field_events"}
     assert all(r.n_rows >= 0 for r in rows)
+    read = sum(r.n_rows for r in rows if r.table == "bus_records")
+    assert read == table(spark, small_tables, "hl7_feed").count()
 
 
 def test_control_id_collisions_counts(spark, medium_tables):
