@@ -149,3 +149,20 @@ def test_control_id_collisions_counts(spark, medium_tables):
     got = {r.message_id: (r.n_records, r.n_documents)
            for r in bus.control_id_collisions(spark, medium_tables).collect()}
     assert got == expected
+
+
+def test_periodic_compaction_keeps_rows(spark, small_tables, tmp_path):
+    feed = table(spark, small_tables, "hl7_feed")
+    target = FeedIngest(spark, str(tmp_path / "t"), compact_every=2)
+    target.start_patients_from(table(spark, small_tables, "patient_contacts"))
+    for part in range(4):
+        target.process_batch(feed.where(f"partition = {part}"), part)
+    state = target.field_events._state()
+    assert state[1]["covered"] == 3
+    once = FeedIngest(spark, str(tmp_path / "u"), compact_every=0)
+    once.start_patients_from(table(spark, small_tables, "patient_contacts"))
+    once.process_batch(feed, 0)
+    assert Counter(tuple(r) for r in target.patients.read().collect()) == \
+        Counter(tuple(r) for r in once.patients.read().collect())
+    assert Counter(tuple(r) for r in target.field_events.read().collect()) == \
+        Counter(tuple(r) for r in once.field_events.read().collect())
