@@ -1,4 +1,4 @@
-"""Property checks on generated HL7-like text: never raises, matches the reference."""
+"""Property checks on generated HL7-like text: never raises, matches the plain-Python version."""
 
 from collections import Counter
 
