@@ -90,6 +90,25 @@ def unknown_observation_codes(observations: DataFrame, codes: DataFrame) -> Data
     return counted.join(known, "code", "left_anti")
 
 
+def abnormal_flag_summary(observations: DataFrame) -> DataFrame:
+    """Per observation code (OBX-3 before '^') and abnormal flag (OBX-8): results and messages.
+
+    An empty or absent flag is NULL and forms its own group; observations
+    without a code are left out.  The message count is a two-level
+    aggregation, so a very common code is reduced on every executor first.
+    """
+    parts = hl7.elements(F.col("segment_value"))
+    rows = (observations
+            .select("source", "message_no",
+                    F.nullif(F.substring_index(hl7.element(parts, 3), "^", 1), F.lit(""))
+                    .alias("code"),
+                    F.nullif(hl7.element(parts, 8), F.lit("")).alias("abnormal_flag"))
+            .where(F.col("code").isNotNull()))
+    return (rows.groupBy("code", "abnormal_flag")
+            .agg(F.count(F.lit(1)).alias("n_results"),
+                 F.countDistinct("source", "message_no").alias("n_messages")))
+
+
 def duplicate_observations(observations: DataFrame) -> DataFrame:
     """Observations repeated within a message: same (OBX-3, OBX-5), two or more times."""
     parts = hl7.elements(F.col("segment_value"))

@@ -162,6 +162,10 @@ def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.duplicate_observations(tables.observations(segments(spark, tables_dir)))
 
 
+def abnormal_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.abnormal_flag_summary(tables.observations(segments(spark, tables_dir)))
+
+
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.duplicate_files(landed_files(spark, tables_dir))
 

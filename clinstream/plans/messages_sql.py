@@ -375,3 +375,12 @@ SELECT mrn, code, step, message_date, source, message_no, seq, value, previous_v
        value - previous_value AS change
 FROM ordered
 """
+
+ABNORMAL_FLAG_SUMMARY_SQL = f"""
+WITH {MESSAGES_CTE}, {HEADERS_CTE}, {SEGMENTS_CTE}, {OBSERVATIONS_CTE}
+SELECT nullif(split_part(parts[4], '^', 1), '') AS code, nullif(parts[9], '') AS abnormal_flag,
+       count(*) AS n_results, count(DISTINCT (source, message_no)) AS n_messages
+FROM observations
+WHERE nullif(split_part(parts[4], '^', 1), '') IS NOT NULL
+GROUP BY 1, 2
+"""

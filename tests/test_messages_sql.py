@@ -44,6 +44,7 @@ PAIRS = {
     "patient_timeline": (jobs.patient_timeline, sql.PATIENT_TIMELINE_SQL),
     "address_change_history": (jobs.address_change_history, sql.ADDRESS_CHANGE_HISTORY_SQL),
     "observation_trends": (jobs.observation_trends, sql.OBSERVATION_TRENDS_SQL),
+    "abnormal_flag_summary": (jobs.abnormal_flag_summary, sql.ABNORMAL_FLAG_SUMMARY_SQL),
 }
 
 
