@@ -166,3 +166,60 @@ def test_documents_round_trip(spark, small_tables, tmp_path):
     one = next(iter(segs.values()))
     parsed = json.loads(one.document)
     assert set(parsed) == {"id", "date", "name", "address", "segments"}
+
+
+def _expected_document(m):
+    h = ref.header(m)
+    segs = []
+    for s in ref.segments(m):
+        entries = []
+        for fid, val in ref.fields(s["segment_id"], s["segment_value"]):
+            entry = {"_id": fid, "Val": val}
+            reps = ref.repetitions(fid, val)
+            if reps:
+                entry["Repetitions"] = [
+                    item for rid, k, rv in reps
+                    for item in [{"_id": rid, "Val": rv, "Rep": k}]
+                    + [{"_id": c, "Val": cv, "Rep": kk}
+                       for c, kk, cv in ref.repetition_components(rid, k, rv)]]
+            entries.append(entry)
+            entries += [{"_id": c, "Val": cv} for c, cv in ref.components(fid, val)]
+        segs.append({"_id": s["segment_id"], "Rep": s["occurrence"], "Seq": s["seq"],
+                     "Val": s["segment_value"], "FC": s["field_count"], "VF": s["valued_count"],
+                     "Fields": entries})
+    date = h["message_date"].strftime("%Y-%m-%d 00:00:00") if h["message_date"] else None
+    return {"id": h["message_id"], "date": date, "name": h["patient_name"],
+            "address": h["patient_address"], "segments": segs}
+
+
+def test_documents_equal_python_version(spark, medium_tables):
+    files = [(r.source, r.content) for r in jobs.landed_files(spark, medium_tables).collect()]
+    expected = {(s, i + 1): _expected_document(m) for s, c in files
+                for i, m in enumerate(ref.split_file(c))}
+    got = {(r.source, r.message_no): json.loads(r.document)
+           for r in jobs.message_documents(spark, medium_tables).collect()}
+    assert got.keys() == expected.keys()
+    for key, doc in expected.items():
+        assert got[key] == doc, key
+
+
+def test_converter_reproduces_bus_documents(spark, medium_tables):
+    """Bus documents rebuilt into HL7 text convert back into the same documents."""
+    from clinstream.plans.catalog import table
+
+    docs = {}
+    for r in table(spark, medium_tables, "hl7_feed").collect():
+        reason, doc = ref.classify(r.value)
+        if reason is None and all(isinstance(s.get("Val"), str) for s in doc["segments"]):
+            docs[f"{r.partition}-{r.offset}"] = doc
+    texts = [(k, "\r".join(s["Val"] for s in d["segments"])) for k, d in docs.items()]
+    df = spark.createDataFrame(texts, "source string, content string")
+    ours = {r.source: json.loads(r.document)
+            for r in structure.message_documents(structure.split_messages(df))
+            .where("message_no = 1").collect()}
+    assert len(docs) > 0 and ours.keys() == docs.keys()
+    for key, doc in docs.items():
+        expected = {k: (None if doc.get(k) == "None" else doc.get(k))
+                    for k in ("id", "date", "name", "address")}
+        expected["segments"] = doc["segments"]
+        assert ours[key] == expected, key
