@@ -29,13 +29,21 @@ SEGMENT_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def write_segments(segments: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_segments(segments: DataFrame, path: str, mode: str = "overwrite",
+                   rebalance: bool = False) -> None:
     """Store the segment table partitioned by segment_id (overwrite replaces it whole).
 
-    No shuffle: each task sorts its rows by segment type and writes one file
-    per type it holds.
+    By default there is no shuffle: each task sorts its rows by segment type
+    and writes one file per type it holds, which on a large cluster means
+    many small files.  With ``rebalance`` the rows are first redistributed by
+    segment type under AQE, which sizes the files to the advisory partition
+    size and splits the dominant types (OBX) over several tasks; this costs
+    one shuffle and pays off for a table that is read often.
     """
-    (segments.select(*SEGMENT_TABLE_COLUMNS)
+    rows = segments.select(*SEGMENT_TABLE_COLUMNS)
+    if rebalance:
+        rows = rows.hint("rebalance", "segment_id")
+    (rows
      .write.mode(mode)
      .option("partitionOverwriteMode", "static")
      .partitionBy("segment_id")

@@ -222,3 +222,12 @@ def test_converter_reproduces_bus_documents(spark, medium_tables):
                     for k in ("id", "date", "name", "address")}
         expected["segments"] = doc["segments"]
         assert ours[key] == expected, key
+
+
+def test_rebalanced_segment_write_keeps_rows(spark, small_tables, tmp_path):
+    from clinstream.sources.segments import read_segments, write_segments
+
+    direct = jobs.segments(spark, small_tables)
+    write_segments(direct, str(tmp_path / "s"), rebalance=True)
+    back = read_segments(spark, str(tmp_path / "s"))
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
