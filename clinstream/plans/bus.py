@@ -22,10 +22,12 @@ from clinstream.streaming.ingest import FeedIngest
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bus landing, spread over all cores when it has few input splits."""
     return spread(table(spark, tables_dir, "hl7_feed"))
 
 
 def decode_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted bus records with their decoded header, one per (partition, offset)."""
     return feed_ops.decode_feed_documents(feed(spark, tables_dir))
 
 
@@ -35,10 +37,12 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per segment of every accepted bus document."""
     return feed_ops.feed_segments(feed(spark, tables_dir))
 
 
 def feed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per field entry of every accepted bus document."""
     return feed_ops.feed_fields(feed(spark, tables_dir))
 
 
@@ -49,11 +53,13 @@ def distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct field events of the bus, before the field-event upsert."""
     return tables.distinct_field_events(feed_ops.feed_fields(feed(spark, tables_dir),
                                                              distinct=False))
 
 
 def segment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct segment events of the bus."""
     return tables.segment_events(feed_ops.feed_segments(feed(spark, tables_dir), distinct=False))
 
 

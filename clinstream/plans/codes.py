@@ -38,19 +38,23 @@ WHERE strpos(relatednames2, 'alcohol') > 0
 
 
 def code_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code dictionary table."""
     return table(spark, tables_dir, "code_dictionary")
 
 
 def clean_code_synonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dictionary row's cleaned synonym terms."""
     return text.clean_code_synonyms(code_dictionary(spark, tables_dir))
 
 
 def search_code_synonyms(spark: SparkSession, tables_dir: str, term: str = DEFAULT_SEARCH_TERM,
                          excluded_status: str = DEFAULT_EXCLUDED_STATUS) -> DataFrame:
+    """Dictionary rows whose synonyms mention a term, without an excluded status."""
     return text.search_codes(code_dictionary(spark, tables_dir), term, excluded_status)
 
 
 def code_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term-to-codes lookup over the dictionary synonyms."""
     return text.code_term_index(clean_code_synonyms(spark, tables_dir))
 
 
@@ -60,23 +64,28 @@ def prepared_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_code_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-case tokens of every code document."""
     return topics.tokenize_terms(prepared_codes(spark, tables_dir))
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic model's vocabulary: the most frequent code tokens, ranked."""
     return topics.fit_vocabulary(tokenize_code_terms(spark, tables_dir))
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary term counts per code document."""
     docs = tokenize_code_terms(spark, tables_dir)
     return topics.term_counts(docs, topics.fit_vocabulary(docs))
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code-document tokens counted into 20 hashed buckets."""
     return topics.hashed_term_counts(tokenize_code_terms(spark, tables_dir))
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term counts weighted by inverse document frequency."""
     docs = tokenize_code_terms(spark, tables_dir)
     return topics.tf_idf(topics.term_counts(docs, topics.fit_vocabulary(docs)), docs)
 
@@ -86,6 +95,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def clean_note_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-case alphanumeric terms of every visit note."""
     return text.clean_note_terms(messages.visit_reasons(spark, tables_dir))
 
 
@@ -97,15 +107,18 @@ def _visits_with_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit note terms without common and domain stop words."""
     return _visits_with_terms(spark, tables_dir).select(*VISIT_KEY, "terms")
 
 
 def note_term_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The most frequent meaningful terms across all visit notes."""
     return text.note_term_top_k(remove_stop_words(spark, tables_dir), k)
 
 
 def free_text_note_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_NOTE_QUERY
                           ) -> DataFrame:
+    """Visits whose notes mention every word of a free-text query."""
     return text.free_text_search(messages.visit_reasons(spark, tables_dir), query)
 
 
@@ -145,6 +158,7 @@ def topic_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dominant_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dominant stand-in topic of every code and visit."""
     cols = topic_columns(spark, tables_dir)
     weights = F.array(*[F.col(f"topic_{i}") for i in range(1, 5)])
     return cols.select("doc_kind", "doc_id", topics.dominant_topic(weights).alias("issue"))
@@ -168,11 +182,13 @@ def _labelled_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_code_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit paired with every code of its dominant topic."""
     return recommend.visit_code_matches(_labelled_visits(spark, tables_dir),
                                         _labelled_codes(spark, tables_dir))
 
 
 def recommend_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visit, the codes and components sharing its topics."""
     return recommend.recommend_codes(_labelled_visits(spark, tables_dir),
                                      _labelled_codes(spark, tables_dir))
 
@@ -232,16 +248,19 @@ def _scored(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataF
 
 
 def score_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic mixtures of every code and visit under the stored model."""
     _, model = fit_and_store_model(spark, tables_dir)
     return _scored(spark, tables_dir, model)
 
 
 def describe_topics(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The heaviest vocabulary terms of each learned topic."""
     _, model = fit_and_store_model(spark, tables_dir)
     return topics.describe_topics(model, spark, n)
 
 
 def evaluate_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's likelihood bounds on the code corpus and on the visits."""
     _, model = fit_and_store_model(spark, tables_dir)
     code_docs = tokenize_code_terms(spark, tables_dir)
     visit_docs = visit_tokens(spark, tables_dir)
@@ -275,7 +294,7 @@ def load_code_dictionary(spark: SparkSession, csv_path: str, out_dir: str) -> Da
 
 
 def stream_visit_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and store the model on the dictionary, then recommend codes for bus visits as a stream."""
+    """Recommend codes for bus visits as a stream, scored with the stored dictionary model."""
     root = new_run_dir(spark, "visit-recommendations")
     _, model = fit_and_store_model(spark, tables_dir)
     code_docs = _code_docs_by_code(spark, tables_dir)

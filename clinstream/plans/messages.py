@@ -17,6 +17,7 @@ from clinstream.sources import segments as segment_store
 
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed-file table: one row per file with its whole text."""
     return table(spark, tables_dir, "hl7_files")
 
 
@@ -26,54 +27,67 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every HL7 message of every landed file, numbered within its file."""
     return messages(spark, tables_dir)
 
 
 def message_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's control ID (MSH-10) and calendar date (MSH-7)."""
     return structure.message_headers(messages(spark, tables_dir))
 
 
 def patient_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's patient name from its first PID segment."""
     return structure.patient_names(messages(spark, tables_dir))
 
 
 def patient_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's patient address (first four parts of PID-11)."""
     return structure.patient_addresses(messages(spark, tables_dir))
 
 
 def message_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact details each message carries, duplicates and nulls kept."""
     return structure.message_patients(messages(spark, tables_dir))
 
 
 def scrub_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact details with apostrophes and backslashes removed, as older exports did."""
     return tables.scrub_values(message_patients(spark, tables_dir))
 
 
 def index_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every segment, numbered in its message and within its segment type."""
     return structure.index_segments(messages(spark, tables_dir))
 
 
 def segment_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment's completeness: field slots and filled fields."""
     return structure.segment_field_counts(index_segments(spark, tables_dir))
 
 
 def index_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-empty field with its positional address such as PID_5."""
     return structure.index_fields(index_segments(spark, tables_dir))
 
 
 def field_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-empty components of non-repeating fields, such as PID_5_2."""
     return structure.field_components(index_fields(spark, tables_dir))
 
 
 def field_repetitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-empty repetitions of repeating fields with their number."""
     return structure.field_repetitions(index_fields(spark, tables_dir))
 
 
 def repetition_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The non-empty components of every repetition."""
     return structure.repetition_components(field_repetitions(spark, tables_dir))
 
 
 def flag_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is wrong with each message whose header cannot be filled."""
     return structure.flag_malformed_messages(messages(spark, tables_dir))
 
 
@@ -83,10 +97,12 @@ def segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dated_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of messages that carry a valid date."""
     return tables.dated_segments(segments(spark, tables_dir))
 
 
 def observation_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OBX-5 of every observation segment, unchanged."""
     return tables.observation_values(segments(spark, tables_dir))
 
 
@@ -96,14 +112,17 @@ def visit_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits ordered by patient name for review."""
     return tables.visits_by_name(visit_reasons(spark, tables_dir))
 
 
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's dated segments in time order with a step number."""
     return tables.patient_timeline(segments(spark, tables_dir))
 
 
 def condition_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observation code and value: messages reporting it and when."""
     return tables.condition_outcomes(segments(spark, tables_dir))
 
 
@@ -137,36 +156,44 @@ def build_segment_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
 # --------------------------------------------------------------------------
 
 def segment_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment type: occurrences, messages and how full its fields are."""
     return profiles.segment_completeness(segments(spark, tables_dir))
 
 
 def message_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message type: volume, size and patient and observation presence."""
     return profiles.message_type_profile(messages(spark, tables_dir))
 
 
 def observation_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric observation code: counts, range and mean of numbers."""
     return profiles.observation_value_stats(tables.observations(segments(spark, tables_dir)))
 
 
 def invalid_numeric_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric-typed observations whose value is missing or not a number."""
     return profiles.invalid_numeric_observations(
         tables.observations(segments(spark, tables_dir)))
 
 
 def unknown_observation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation codes that the code dictionary does not contain."""
     return profiles.unknown_observation_codes(tables.observations(segments(spark, tables_dir)),
                                               table(spark, tables_dir, "code_dictionary"))
 
 
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations repeated within one message."""
     return profiles.duplicate_observations(tables.observations(segments(spark, tables_dir)))
 
 
 def abnormal_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observation code and abnormal flag: results and messages."""
     return profiles.abnormal_flag_summary(tables.observations(segments(spark, tables_dir)))
 
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose content repeats another file."""
     return profiles.duplicate_files(landed_files(spark, tables_dir))
 
 
@@ -175,18 +202,22 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def patient_message_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record number's messages, control IDs, files and date range."""
     return patients.patient_message_history(messages(spark, tables_dir))
 
 
 def latest_patient_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record number's name and address from its latest message."""
     return patients.latest_patient_contact(messages(spark, tables_dir))
 
 
 def address_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record number's address history as dated runs."""
     return patients.address_change_history(messages(spark, tables_dir))
 
 
 def link_patient_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MR and SS identifiers seen together, grouped into patient identities."""
     members = patients.pid_identifiers(index_segments(spark, tables_dir))
     return patients.link_identifiers(members)
 
