@@ -109,16 +109,24 @@ def message_patients(texts: DataFrame) -> DataFrame:
                                          "patient_name", "patient_address")
 
 
-def _segment_structs(lines: Column, with_counts: bool) -> Column:
-    """Numbered segments of a message as array<struct>.
+def _with_segment_names(texts: DataFrame) -> DataFrame:
+    """Messages with their lines (``_lines``) and segment names (``_ids``) as columns.
 
-    ``occurrence`` counts same-named segments at or before the position.
-    It scans the names seen so far, which is quadratic in the number of
-    segments of one message; messages hold tens of segments, and the
-    per-row form keeps the job shuffle-free on batches and streams.
+    Computing both in their own projection means the per-segment lambdas
+    below read plain columns; an array referenced inside a lambda is
+    otherwise re-evaluated for every element.
     """
-    ids = F.transform(lines, hl7.segment_name)
+    staged = texts.withColumn("_lines", hl7.segment_lines(F.col("message")))
+    return staged.withColumn("_ids", F.transform("_lines", hl7.segment_name))
+
 
+def _segment_structs(lines: Column, ids: Column, with_counts: bool) -> Column:
+    """Numbered segments of a message as array<struct>.
+
+    ``occurrence`` counts same-named segments at or before the position by
+    scanning the names before it: quadratic in the segments of one message,
+    which hold tens of segments, and free of any shuffle.
+    """
     def one(line: Column, i: Column) -> Column:
         seg_id = F.get(ids, i)
         cols = [
@@ -139,9 +147,9 @@ def _segment_structs(lines: Column, with_counts: bool) -> Column:
 
 def index_segments(texts: DataFrame) -> DataFrame:
     """One row per segment: source, message_no, seq, segment_id, occurrence, segment_value."""
-    return (texts
+    return (_with_segment_names(texts)
             .select("source", "message_no",
-                    F.inline(_segment_structs(hl7.segment_lines(F.col("message")), False)))
+                    F.inline(_segment_structs(F.col("_lines"), F.col("_ids"), False)))
             .select("source", "message_no", "seq", "segment_id", "occurrence", "segment_value"))
 
 
@@ -159,12 +167,14 @@ def segment_table(texts: DataFrame) -> DataFrame:
     The header is computed once per message and the segments are emitted
     with ``inline``, all in one projection.
     """
-    lines = hl7.segment_lines(F.col("message"))
-    return (texts
-            .select("source", "message_no",
-                    hl7.header_struct(lines).alias("h"),
-                    _segment_structs(lines, True).alias("segs"))
-            .select("source", "message_no", "h.*", F.inline("segs"))
+    lines, ids = F.col("_lines"), F.col("_ids")
+    # The generator takes the array expression itself: exploding a column
+    # would make Spark infer a size filter and evaluate the array twice.
+    return (_with_segment_names(texts)
+            .select("source", "message_no", hl7.header_struct(lines).alias("h"),
+                    F.inline(_segment_structs(lines, ids, True)))
+            .select("source", "message_no", "h.*", "seq", "segment_id", "occurrence",
+                    "segment_value", "field_count", "valued_count")
             .select(*SEGMENT_TABLE_COLUMNS))
 
 
@@ -258,7 +268,7 @@ def structure_messages(texts: DataFrame) -> DataFrame:
     ``segments`` is array<struct<_id, Rep, Seq, Val, FC, VF, Fields>> in the
     layout of the JSON message document, built in one projection.
     """
-    lines = hl7.segment_lines(F.col("message"))
+    lines, ids = F.col("_lines"), F.col("_ids")
 
     def seg_doc(s: Column) -> Column:
         parts = hl7.elements(s["segment_value"])
@@ -268,10 +278,10 @@ def structure_messages(texts: DataFrame) -> DataFrame:
             s["valued_count"].alias("VF"),
             _field_document_entries(parts, s["segment_id"]).alias("Fields"))
 
-    return (texts
+    return (_with_segment_names(texts)
             .select("source", "message_no",
                     hl7.header_struct(lines).alias("h"),
-                    F.transform(_segment_structs(lines, True), seg_doc).alias("segments"))
+                    F.transform(_segment_structs(lines, ids, True), seg_doc).alias("segments"))
             .select("source", "message_no", "h.*", "segments"))
 
 

@@ -80,9 +80,8 @@ def hashed_term_counts(docs: DataFrame, buckets: int = 20, tokens: str = "tokens
     seed 42, and takes the non-negative remainder.
     """
     tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=buckets)
-    dense = tf.transform(docs.select(*keep, tokens)).select(
-        *keep, vector_to_array("_tf").alias("_v"))
-    return (dense.select(*keep, F.posexplode("_v").alias("bucket", "count"))
+    hashed = tf.transform(docs.select(*keep, tokens))
+    return (hashed.select(*keep, F.posexplode(vector_to_array("_tf")).alias("bucket", "count"))
             .where(F.col("count") > 0)
             .select(*keep, F.col("bucket").cast("int"), F.col("count").cast("long")))
 
