@@ -100,6 +100,25 @@ def tf_idf(counts: DataFrame, docs: DataFrame, keep: tuple[str, ...] = ("code",)
                     .cast("double").alias("weight")))
 
 
+def rank_codes_for_query(weights: DataFrame, query_terms: list[str], k: int = 20) -> DataFrame:
+    """rank, code, score: the ``k`` codes whose synonyms best match the query terms.
+
+    ``weights`` are TF-IDF rows (code, term, weight).  For each query term a
+    code scores its highest weight among its documents; a code's score is
+    the sum over the query terms it holds.  Ties rank by code.  Only the top
+    ``k`` rows reach the final numbering.
+    """
+    if not query_terms:
+        return weights.sparkSession.createDataFrame([], "rank int, code string, score double")
+    per_term = (weights.where(F.col("term").isin(*query_terms))
+                .groupBy("code", "term").agg(F.max("weight").alias("w")))
+    scored = per_term.groupBy("code").agg(F.sum("w").alias("score"))
+    top = scored.orderBy(F.col("score").desc(), F.col("code").asc()).limit(k)
+    w = Window.orderBy(F.col("score").desc(), F.col("code").asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "code",
+                      F.col("score").cast("double"))
+
+
 # --------------------------------------------------------------------------
 # Topic model
 # --------------------------------------------------------------------------

@@ -90,6 +90,17 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.tf_idf(topics.term_counts(docs, topics.fit_vocabulary(docs)), docs)
 
 
+DEFAULT_CODE_QUERY = "fasting glucose"
+
+
+def code_search_ranked(spark: SparkSession, tables_dir: str, query: str = DEFAULT_CODE_QUERY,
+                       k: int = 20) -> DataFrame:
+    """The k dictionary codes whose synonyms best match a free-text query, by TF-IDF."""
+    docs = tokenize_code_terms(spark, tables_dir)
+    weights = topics.tf_idf(topics.term_counts(docs, topics.fit_vocabulary(docs)), docs)
+    return topics.rank_codes_for_query(weights, text.query_terms(query), k)
+
+
 # --------------------------------------------------------------------------
 # Visit notes
 # --------------------------------------------------------------------------

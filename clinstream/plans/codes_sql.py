@@ -141,3 +141,23 @@ JOIN labels lv ON lv.doc_kind = 'visit'
 JOIN labels c ON c.doc_kind = 'code' AND c.issue = lv.issue
 WHERE lv.issue IS NOT NULL
 """
+
+# The 20 codes best matching the query 'fasting glucose': per query term the code's highest
+# TF-IDF weight, summed over the terms; ties by code.
+CODE_SEARCH_RANKED_SQL = f"""
+WITH {_CODE_DOCS},
+counted AS (SELECT c.code, c.term, c.count
+            FROM doc_term_counts c JOIN vocabulary v ON c.term = v.term),
+df AS (SELECT term, count(*) AS df FROM counted GROUP BY term),
+weights AS (
+  SELECT code, term, count * ln(((SELECT count(*) FROM code_docs) + 1) / (df + 1)) AS weight
+  FROM counted JOIN df USING (term)),
+scored AS (
+  SELECT code, sum(w) AS score
+  FROM (SELECT code, term, max(weight) AS w FROM weights
+        WHERE term IN ('fasting', 'glucose') GROUP BY code, term)
+  GROUP BY code)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, code) AS INTEGER) AS rank, code, score
+FROM scored
+QUALIFY row_number() OVER (ORDER BY score DESC, code) <= 20
+"""

@@ -20,6 +20,7 @@ PAIRS = {
     "topic_columns": (codes.topic_columns, sql.TOPIC_COLUMNS_SQL),
     "dominant_topic": (codes.dominant_topic, sql.DOMINANT_TOPIC_SQL),
     "visit_code_matches": (codes.visit_code_matches, sql.VISIT_CODE_MATCHES_SQL),
+    "code_search_ranked": (codes.code_search_ranked, sql.CODE_SEARCH_RANKED_SQL),
 }
 
 
