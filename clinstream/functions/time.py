@@ -11,3 +11,8 @@ _MICROS_PER_DAY = 86_400_000_000
 def utc_date(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever ``spark.sql.session.timeZone`` says."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinstream.functions import hl7
-from clinstream.functions.time import utc_date
+from clinstream.functions.time import utc_date, utc_hour
 from clinstream.operators import feed as feed_ops
 from clinstream.operators import tables
 from clinstream.plans.catalog import spread, table
@@ -142,6 +142,26 @@ def arrival_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
                     F.col("q")[2].cast("int").alias("p99")))
 
 
+def feed_lag_alerts(spark: SparkSession, tables_dir: str, threshold_days: int = 30
+                    ) -> DataFrame:
+    """Arrival hours and facilities with records arriving long after their message date.
+
+    One row per (UTC arrival hour, facility) holding at least one accepted
+    record whose delay (UTC arrival date minus message date) exceeds
+    ``threshold_days``: all dated records of that hour and facility, the late
+    ones, and the longest delay.
+    """
+    docs = _accepted_with_msh(spark, tables_dir).where(F.col("message_date").isNotNull())
+    delay = F.datediff(utc_date(F.col("arrival")), F.col("message_date"))
+    rows = docs.select(utc_hour(F.col("arrival")).alias("arrival_hour"), "facility",
+                       delay.alias("delay_days"))
+    return (rows.groupBy("arrival_hour", "facility")
+            .agg(F.count(F.lit(1)).alias("n_records"),
+                 F.count(F.when(F.col("delay_days") > threshold_days, 1)).alias("n_late"),
+                 F.max("delay_days").alias("max_delay_days"))
+            .where(F.col("n_late") > 0))
+
+
 def approx_daily_patients(spark: SparkSession, tables_dir: str, rsd: float = 0.01
                           ) -> DataFrame:
     """Records and estimated distinct (name, address) patients per arrival day (HyperLogLog++)."""

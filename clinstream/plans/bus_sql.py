@@ -188,3 +188,17 @@ QUALIFY row_number() OVER (PARTITION BY message_id, segment_id, seq, field_id, m
                            ORDER BY arrival DESC, "partition" DESC, "offset" DESC,
                                     position DESC, field_position DESC) = 1
 """
+
+# Arrival hours (UTC) and facilities with at least one dated record arriving more than
+# 30 days after its message date.
+FEED_LAG_ALERTS_SQL = f"""
+WITH {_RECORDS}, {_FIRST_MSH},
+delays AS (
+  SELECT to_timestamp(floor(epoch(arrival) / 3600) * 3600) AS arrival_hour, facility,
+         CAST(arrival_date - message_date AS INTEGER) AS delay_days
+  FROM with_msh WHERE message_date IS NOT NULL)
+SELECT arrival_hour, facility, count(*) AS n_records,
+       count(CASE WHEN delay_days > 30 THEN 1 END) AS n_late, max(delay_days) AS max_delay_days
+FROM delays GROUP BY arrival_hour, facility
+HAVING count(CASE WHEN delay_days > 30 THEN 1 END) > 0
+"""

@@ -28,6 +28,7 @@ PAIRS = {
     "feed_documents_batch_load": (bus.feed_documents_batch_load, sql.PATIENT_TABLE_SQL),
     "ingest_feed_field_events": (bus.ingest_feed_field_events, sql.FIELD_EVENT_TABLE_SQL),
     "compact_field_events": (bus.compact_field_events, sql.FIELD_EVENT_TABLE_SQL),
+    "feed_lag_alerts": (bus.feed_lag_alerts, sql.FEED_LAG_ALERTS_SQL),
 }
 
 
