@@ -1,6 +1,7 @@
 """Text preparation, vocabulary, hashing, topic labels and model invariants."""
 
 import math
+import random
 import struct
 from collections import Counter
 
@@ -207,3 +208,23 @@ def test_free_text_search_laws(spark, small_tables):
     expected = {tuple(r) for r in visits.collect()
                 if r[-1] is not None and {"chest", "pain"} <= set(text.query_terms(r[-1]))}
     assert two == expected
+
+
+def test_disjoint_vocabularies_fall_into_different_topics(spark):
+    # Made-up token documents drawn from two disjoint vocabularies.
+    rng = random.Random(7)
+    words_a = [f"alpha{i}" for i in range(8)]
+    words_b = [f"beta{i}" for i in range(8)]
+    rows = [(f"a{i}", [rng.choice(words_a) for _ in range(12)]) for i in range(150)]
+    rows += [(f"b{i}", [rng.choice(words_b) for _ in range(12)]) for i in range(150)]
+    docs = spark.createDataFrame(rows, "code string, tokens array<string>")
+    model = topics.fit_topic_model(docs, topics.fit_vocabulary(docs), k=2, seed=11,
+                                   max_iter=30)
+    labels = topics.score_topics(model, docs, ("code",)).select(
+        "code", topics.dominant_topic(F.col("weights")).alias("issue")).collect()
+    majority = {}
+    for prefix in ("a", "b"):
+        counts = Counter(r.issue for r in labels if r.code.startswith(prefix))
+        majority[prefix] = counts.most_common(1)[0][0]
+        assert counts.most_common(1)[0][1] >= 0.9 * 150
+    assert majority["a"] != majority["b"]
