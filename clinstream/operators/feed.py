@@ -12,7 +12,9 @@ reject with a reason:
 Each record is parsed twice: once into header strings plus the raw
 ``segments`` text (with a corrupt-record column), once from that raw text
 into the declared segment schema.  A wrong-typed value inside a segment
-becomes NULL without losing the rest of the document.
+becomes NULL without losing the rest of the document; for string fields,
+which the JSON reader would fill with a number's text, the few documents
+whose raw text shows such a value are re-read as VARIANT to null it.
 
 Redelivered records share (partition, offset).  Jobs that count records
 drop those copies on a narrow projection; jobs that keep the latest row per
@@ -71,6 +73,41 @@ def document_date(c: Column) -> Column:
                   F.try_to_date(head, "yyyy-MM-dd"))
 
 
+# A segment or field key ``_id``/``Val`` followed by something other than a string.
+_NON_STRING_TEXT = r'"(_id|Val)"\s*:\s*[^"\s]'
+
+
+def _is_string(value: Column, path: str) -> Column:
+    kind = F.schema_of_variant(F.variant_get(value, path, "variant"))
+    return F.coalesce(kind == F.lit("STRING"), F.lit(False))
+
+
+def strict_strings(typed: Column, raw: Column) -> Column:
+    """Typed segments with non-string ``_id``/``Val`` values (segments and fields) set to NULL.
+
+    Spark's JSON reader turns a number or object in a string field into its
+    text; the raw segments are re-read as VARIANT to see each value's type.
+    """
+    elems = F.variant_get(F.parse_json(raw), "$", "array<variant>")
+    no_fields = F.array().cast("array<variant>")
+    kinds = F.transform(elems, lambda e: F.struct(
+        _is_string(e, "$._id").alias("id"), _is_string(e, "$.Val").alias("val"),
+        F.transform(F.coalesce(F.try_variant_get(e, "$.Fields", "array<variant>"), no_fields),
+                    lambda f: F.struct(_is_string(f, "$._id").alias("id"),
+                                       _is_string(f, "$.Val").alias("val"))).alias("fields")))
+
+    def fix(s: Column, k: Column) -> Column:
+        fields = F.zip_with(s["Fields"], k["fields"], lambda f, fk: F.struct(
+            F.when(fk["id"], f["_id"]).alias("_id"), F.when(fk["val"], f["Val"]).alias("Val"),
+            f["Repetitions"].alias("Repetitions")))
+        return F.struct(F.when(k["id"], s["_id"]).alias("_id"), s["Rep"].alias("Rep"),
+                        s["Seq"].alias("Seq"), F.when(k["val"], s["Val"]).alias("Val"),
+                        s["FC"].alias("FC"), s["VF"].alias("VF"),
+                        F.when(s["Fields"].isNotNull(), fields).alias("Fields"))
+
+    return F.zip_with(typed, kinds, fix)
+
+
 def classify_records(feed: DataFrame) -> DataFrame:
     """Every bus record with its decode outcome.
 
@@ -85,8 +122,13 @@ def classify_records(feed: DataFrame) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         text.alias("_text")).withColumn("_env", env)
     raw_segments = F.col("_env.segments")
-    typed = F.from_json(raw_segments, SEGMENTS)
-    staged = staged.withColumn("_segs", typed)
+    staged = staged.withColumn("_typed", F.from_json(raw_segments, SEGMENTS))
+    # Only documents whose raw text shows a non-string _id/Val take the
+    # slower VARIANT pass that nulls those values.
+    staged = staged.withColumn(
+        "_segs", F.when(F.coalesce(raw_segments.rlike(_NON_STRING_TEXT), F.lit(False)),
+                        strict_strings(F.col("_typed"), raw_segments))
+        .otherwise(F.col("_typed")))
     is_object = F.coalesce(F.ltrim(F.col("_text")).startswith("{"), F.lit(False))
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
               .when(F.col("_text").isNull(), F.lit("unparseable"))

@@ -166,3 +166,22 @@ def test_periodic_compaction_keeps_rows(spark, small_tables, tmp_path):
         Counter(tuple(r) for r in once.patients.read().collect())
     assert Counter(tuple(r) for r in target.field_events.read().collect()) == \
         Counter(tuple(r) for r in once.field_events.read().collect())
+
+
+def test_wrong_typed_values_become_null(spark):
+    # Made-up documents with numbers and objects where strings belong.
+    docs = [b'{"id":"A","segments":[{"_id":5,"Rep":1,"Seq":1,"Val":"x|y",'
+            b'"Fields":[{"_id":"X_1","Val":7},{"_id":"X_2","Val":"ok"}]},'
+            b'{"_id":"PID","Rep":"1","Seq":2,"Val":{"a":1}}]}',
+            b'{"id":"B","segments":[{"_id":"MSH","Seq":1,"Val":"MSH|x",'
+            b'"Fields":[{"_id":"MSH_1","Val":"|"}]}]}']
+    rows = [(v, "hl7-messages", 0, i, None, 0) for i, v in enumerate(docs)]
+    feed = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint, "
+                                       "timestamp timestamp, timestamp_type int")
+    segs = {(r.offset, r.position): (r.segment_id, r.occurrence, r.segment_value)
+            for r in feed_ops.feed_segments(feed).collect()}
+    assert segs == {(0, 1): (None, 1, "x|y"), (0, 2): ("PID", None, None),
+                    (1, 1): ("MSH", None, "MSH|x")}
+    fields = {(r.offset, r.field_position): (r.field_id, r.field_value)
+              for r in feed_ops.feed_fields(feed).collect()}
+    assert fields == {(0, 1): ("X_1", None), (0, 2): ("X_2", "ok"), (1, 1): ("MSH_1", "|")}
