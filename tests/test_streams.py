@@ -120,3 +120,21 @@ def test_code_csv_round_trip(spark, tmp_path):
     prepared = codes.load_code_dictionary(spark, path, str(tmp_path / "prepared"))
     terms = {r.code: r.terms for r in prepared.collect()}
     assert terms == {"1-1": ["Glufasting", "sugarblood", "linetwo"], "2-2": [], "3-3": []}
+
+
+def test_one_bad_record_costs_one_row(spark, small_tables, tmp_path):
+    feed = table(spark, small_tables, "hl7_feed")
+    good = feed.where(F.col("partition") == 0).orderBy("offset").limit(20)
+    # A made-up truncated document added to otherwise good records.
+    bad = good.limit(1).withColumn("offset", F.lit(10 ** 9).cast("long")).withColumn(
+        "value", F.expr("substring(value, 1, 40)"))
+    landing = str(tmp_path / "bus")
+    good.unionByName(bad).write.mode("overwrite").parquet(landing)
+    target = FeedIngest(spark, str(tmp_path / "t"))
+    target.run_to_end(stream_feed_landing(spark, landing), str(tmp_path / "ckpt"))
+    rejects = target.read_rejects().collect()
+    assert [(r.offset, r.reason) for r in rejects] == [(10 ** 9, "unparseable")]
+    reference = FeedIngest(spark, str(tmp_path / "u"))
+    reference.process_batch(good, 0)
+    assert Counter(tuple(r) for r in target.patients.read().collect()) == \
+        Counter(tuple(r) for r in reference.patients.read().collect())
