@@ -17,6 +17,8 @@ How the pairs are found:
    ranked shingle with a foreign group is held against the union of the group's
    shingles.  Only if that overlap could reach the threshold is the group opened and
    its members compared.
+
+A summary of 512 bits per set rules most pairs out before any set is looked at.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ from clinstream.llm.words import mixed, shingle_set
 #: Slots of the count table (4 MB in all) and of the filter that picks texts to read again (8 MB).
 COUNT_BITS, FILTER_BITS = 22, 26
 CHUNKS = 512
+#: Bits that summarize a set, so that most pairs need no look at the sets.
+MARKS = 512
+MARK_SHIFT = np.uint64(64 - 9)
 #: Members of a group that are compared at once.
 GROUP_SIZE = 64
 
@@ -75,7 +80,7 @@ def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
                         F.xxhash64(F.col(text_col)).alias("text_key"))
     nodes = stored(texts.mapInPandas(
         _ranker(_shingle_counts(texts, shingle_words), shingle_words, percent),
-        "id long, text_key long, node long, n long, commonest int, n_index int, ranked array<long>"),
+        "id long, text_key long, node long, n long, commonest int, n_index int, marks array<long>, ranked array<long>"),
         "shingles")
     first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key"))
     classes = nodes.where("n > 0").groupBy("node").agg(first.alias("first"))
@@ -88,43 +93,50 @@ def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
 
 def _linked(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, root`` for every node that links with another node."""
-    spread = (nodes.where("n > 0")
-              .select("node", "n", "text_key", "commonest", "n_index", F.posexplode("ranked").alias("at", "token"))
-              .select("token", "node", "n", "text_key", "commonest", (F.col("at") < F.col("n_index")).alias("indexed"))
-              .repartition("token"))
+    spread = (nodes.where("n > 0").select("node", "n_index", F.posexplode("ranked").alias("at", "token"))
+              .select("token", "node", (F.col("at") < F.col("n_index")).alias("indexed")).repartition("token"))
     repeated = (spread.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                 .where("a <> b").select("token"))
-    entries = stored(spread.join(repeated, "token", "left_semi")
-                     .groupBy("token", "node").agg(
-                         F.min("text_key").alias("text_key"), F.max("n").alias("n"),
-                         F.max("commonest").alias("commonest"), F.max("indexed").alias("indexed")), "entries")
-    sets = _sets(texts, entries, shingle_words)
+    about = stored(nodes.where("n > 0").groupBy("node").agg(
+        F.min("text_key").alias("text_key"), F.max("n").alias("n"), F.max("commonest").alias("commonest"), F.first("marks").alias("marks")), "nodes")
+    entries = stored(spread.join(repeated, "token", "left_semi").groupBy("token", "node").agg(F.max("indexed").alias("indexed"))
+                     .join(about.select("node", "n", "commonest"), "node"), "entries")
 
     # Hold every node against the most central node of each of its tokens.
     heads = (entries.where("indexed").groupBy("token")
              .agg(F.max(F.struct("commonest", "n", "node")).alias("head")))
+    left, right = (about.select(*[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "marks")]) for side in "ab")
     pairs = (entries.join(heads, "token")
              .where(f"node <> head.node and 100 * least(n, head.n) >= {percent} * greatest(n, head.n)")
-             .select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct())
-    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_set"))
-    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_set"))
-    links = pairs.join(left, "a").join(right, "b").where(_similar("a_set", "b_set", percent)).select("a", "b")
+             .select(F.greatest("node", "head.node").alias("a_node"), F.least("node", "head.node").alias("b_node")).distinct()
+             .join(left, "a_node").join(right, "b_node").where(_plausible("a_marks", "a_n", "b_marks", "b_n", percent)))
+    pairs = stored(pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), "pairs")
+    sets = _sets(texts, pairs.select("a").union(pairs.select("b")).toDF("node").join(about, "node"), shingle_words)
+    links = (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+             .where(_similar("a_set", "b_set", percent)).select("a", "b"))
     families = stored(connected_components(links), "families")
 
-    # The token-group matrix holds each token's groups; a group is a family or a single node.
+    # The token-group matrix holds each token's groups; a group is part of a family, or a single node.
     grouped = entries.join(families, "node", "left").withColumn("root", F.coalesce("root", "node"))
     matrix = (grouped.where("indexed").groupBy("token", F.col("root").alias("other"))
               .agg(F.min("n").alias("least"), F.max("n").alias("most")))
     queries = (grouped.join(matrix, "token")
                .where(f"root <> other and least <= n and 100 * most >= {percent} * n")
                .select("node", "root", "other").distinct())
-    members = sets.join(families, "node", "left").withColumn("other", F.coalesce("root", "node")).drop("root")
+    members = (about.join(entries.select("node").distinct(), "node").join(families, "node", "left")
+               .withColumn("other", F.coalesce("root", "node")).drop("root"))
     sizes = members.groupBy("other").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    groups = (members.join(sizes, "other")
-              .groupBy("other", F.expr("pmod(xxhash64(node), parts)").alias("part"))
-              .agg(F.collect_list("tokens").alias("members"))
+    members = stored(members.join(sizes, "other").withColumn("part", F.expr("pmod(xxhash64(node), parts)")), "members")
+    groups = members.groupBy("other", "part").agg(F.collect_list(F.struct("marks", "n")).alias("members"))
+    queries = stored(queries.join(about, "node").join(groups, "other")
+                     .where(F.exists("members", lambda m: _plausible("marks", "n", m["marks"], m["n"], percent)))
+                     .select("node", "root", "other", "part"), "queries")
+    opened = members.join(queries.select("other", "part").distinct(), ["other", "part"])
+    asked = about.join(queries.select("node").distinct(), "node")
+    sets = _sets(texts, opened.select("node", "text_key").union(asked.select("node", "text_key")), shingle_words)
+    groups = (opened.select("node", "other", "part").join(sets, "node").groupBy("other", "part").agg(F.collect_list("tokens").alias("members"))
               .withColumn("tokens_of_all", F.array_distinct(F.flatten("members"))))
-    found = (queries.join(sets, "node").join(groups, "other")
+    found = (queries.join(sets, "node").join(groups, ["other", "part"])
              .where(F.size(F.array_intersect("tokens", "tokens_of_all")) * 100 >= F.size("tokens") * percent)
              .where(F.exists("members", lambda member: _similar("tokens", member, percent)))
              .select(F.col("root").alias("a"), F.col("other").alias("b")))
@@ -134,6 +146,17 @@ def _linked(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int
             .union(alone))
 
 
+def _plausible(a_marks, a_n, b_marks, b_n, percent: int):
+    """False only for sets that cannot reach the threshold.
+
+    Each mark tells whether an odd number of a set's shingles fall on it, so two sets
+    differ in at least as many shingles as marks.
+    """
+    a_marks, a_n, b_marks, b_n = (F.col(x) if isinstance(x, str) else x for x in (a_marks, a_n, b_marks, b_n))
+    differ = sum((F.bit_count(a_marks[i].bitwiseXOR(b_marks[i])) for i in range(MARKS // 64)), F.lit(0))
+    return differ * (100 + percent) <= (a_n + b_n) * (100 - percent)
+
+
 def _similar(a, b, percent: int):
     """Whether two token arrays reach the threshold: 100 x intersection >= percent x union."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
@@ -182,14 +205,15 @@ def _ranker(counts: np.ndarray, shingle_words: int, percent: int) -> Callable:
                 rows.append((int(mixed(np.sum(mixed(tokens), keepdims=True, dtype=np.uint64)).view(np.int64)[0]), n,
                              int(codes[0] >> np.uint64(56)) if n else 0,
                              n + 1 - -(-2 * percent * n // (100 + percent)),
+                             np.packbits(np.bincount((tokens >> MARK_SHIFT).astype(np.int64), minlength=MARKS) & 1 == 1).view(np.int64),
                              codes[:probed].view(np.int64) if n else []))
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "text_key": batch["text_key"]}).join(
-                pd.DataFrame(rows, columns=["node", "n", "commonest", "n_index", "ranked"], index=batch.index))
+                pd.DataFrame(rows, columns=["node", "n", "commonest", "n_index", "marks", "ranked"], index=batch.index))
     return rank
 
 
-def _sets(texts: DataFrame, entries: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, tokens`` of the nodes in ``entries``, from a second look at their texts.
+def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, tokens`` of some ``nodes`` (with the key of their text), from another look at the texts.
 
     A bit table of fixed size tells most other texts apart before they are hashed.
     """
@@ -205,7 +229,7 @@ def _sets(texts: DataFrame, entries: DataFrame, shingle_words: int) -> DataFrame
         return pd.DataFrame({"part": key, "data": [np.bitwise_or.reduce(
             [np.frombuffer(x, np.uint8) for x in group["data"]]).tobytes()]})
 
-    wanted = entries.select("node", "text_key").distinct()
+    wanted = nodes.select("node", "text_key").distinct()
     bits = _joined(wanted.coalesce(8).mapInPandas(mark, "part int, data binary"), either, np.uint8, 1 << FILTER_BITS - 3)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -217,4 +241,4 @@ def _sets(texts: DataFrame, entries: DataFrame, shingle_words: int) -> DataFrame
             yield pd.DataFrame({"text_key": kept["text_key"], "tokens": pd.Series(sets, kept.index, object)})
 
     sets = texts.select("text_key", "text").mapInPandas(read, "text_key long, tokens array<long>")
-    return stored(sets.join(wanted, "text_key").groupBy("node").agg(F.first("tokens").alias("tokens")), "sets")
+    return stored(sets.groupBy("text_key").agg(F.first("tokens").alias("tokens")).join(wanted, "text_key").select("node", "tokens"), "sets")
