@@ -18,7 +18,7 @@ How the pairs are found:
    shingles.  Only if that overlap could reach the threshold is the group opened and
    its members compared.
 
-A summary of 512 bits per set rules most pairs out before any set is looked at.
+A summary of 2048 bits per set rules most pairs out before any set is looked at.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ from clinstream.llm.words import mixed, shingle_set
 COUNT_BITS, FILTER_BITS = 22, 26
 CHUNKS = 512
 #: Bits that summarize a set, so that most pairs need no look at the sets.
-MARKS = 512
-MARK_SHIFT = np.uint64(64 - 9)
+MARKS = 2048
+MARK_SHIFT = np.uint64(64 - 11)
 #: Members of a group that are compared at once.
 GROUP_SIZE = 64
 
@@ -95,8 +95,9 @@ def _linked(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int
     """``node, root`` for every node that links with another node."""
     spread = (nodes.where("n > 0").select("node", "n_index", F.posexplode("ranked").alias("at", "token"))
               .select("token", "node", (F.col("at") < F.col("n_index")).alias("indexed")).repartition("token"))
-    repeated = (spread.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-                .where("a <> b").select("token"))
+    # Both sides of the next join read the same columns, so Spark shuffles the postings once.
+    repeated = (spread.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.max("indexed").alias("indexed"))
+                .where("a <> b and indexed").select("token"))
     about = stored(nodes.where("n > 0").groupBy("node").agg(
         F.min("text_key").alias("text_key"), F.max("n").alias("n"), F.max("commonest").alias("commonest"), F.first("marks").alias("marks")), "nodes")
     entries = stored(spread.join(repeated, "token", "left_semi").groupBy("token", "node").agg(F.max("indexed").alias("indexed"))
