@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,23 @@ from tokenizers import Tokenizer
 
 from clinstream.llm.storage import small_table, stored
 
-#: Words whose token ids a worker remembers at most.
-REMEMBERED_WORDS = 500_000
+#: Words whose token ids a worker remembers at most, in about 200 bytes each.
+REMEMBERED_WORDS = 1_500_000
+#: Stands for the end of a text among its words; white space is never part of a word.
+_END = b"\n"
+
+
+class _Numbers(dict):
+    """Numbers words in order of appearance; ``new`` lists those not tokenized yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class WordTokenizer:
@@ -34,40 +50,45 @@ class WordTokenizer:
     Each distinct word is tokenized once and remembered.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, end_id: int):
+        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         self._forget()
 
     def _forget(self):
-        self.number: dict[bytes, int] = {}
+        self.numbers = _Numbers()
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, words: set[bytes]):
-        if len(self.number) + len(words) > REMEMBERED_WORDS:
-            self._forget()
-        words = words.difference(self.number)
+    def _learn(self):
+        words, self.numbers.new = self.numbers.new, []
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
-        self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum()))
+        if _END in words:
+            found[words.index(_END)] = [self.end_id]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.starts = np.append(self.starts, self.starts[-1] + ends)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, ends[-1]))
 
     def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for start in range(0, len(texts), 256):
-            split = [(t or "").encode().split() for t in texts[start:start + 256]]
-            unknown = set().union(*(set(words).difference(self.number) for words in split))
-            if unknown:
-                self._learn(set().union(*split) if len(self.number) + len(unknown) > REMEMBERED_WORDS else unknown)
-            for words in split:
-                at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-                first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
-                shift = first - np.cumsum(sizes) + sizes
-                yield self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+        """The ids of each text, with ``end_id`` after the last."""
+        for start in range(0, len(texts), 512):
+            if len(self.numbers) > REMEMBERED_WORDS:
+                self._forget()
+            words, ends = [], []
+            for text in texts[start:start + 512]:
+                words += (text or "").encode().split()
+                words.append(_END)
+                ends.append(len(words))
+            at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+            if self.numbers.new:
+                self._learn()
+            first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+            total = np.cumsum(sizes)
+            ids = self.ids[np.repeat(first - total + sizes, sizes) + np.arange(total[-1])]
+            yield from np.split(ids, total[np.array(ends[:-1], np.int64) - 1])
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def _tokenizer(path: str, end_id: int) -> WordTokenizer:
+    return WordTokenizer(path, end_id)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
@@ -110,8 +131,8 @@ def _cutter(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool) ->
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows, ids = [], []
-            for row, tokens in enumerate(_tokenizer(tokenizer_file).encode_all(batch.column(1).to_pylist())):
-                tokens = np.append(tokens, end_id).astype("<u4")
+            for row, tokens in enumerate(_tokenizer(tokenizer_file, end_id).encode_all(batch.column(1).to_pylist())):
+                tokens = tokens.astype("<u4", copy=False)
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]
                     rows.append((row, start // capacity, start, len(piece), zlib.crc32(piece.tobytes()), part, seen[len(piece)]))
