@@ -40,6 +40,14 @@ def chunk_digests(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mixed(np.add.reduceat(mixed(words + place.astype(np.uint64)), starts) + (ends - starts).astype(np.uint64))
 
 
+def first_copies(digests: np.ndarray) -> np.ndarray:
+    """Where each distinct digest stands first."""
+    order = np.argsort(digests, kind="stable")
+    first = np.ones(len(order), bool)
+    first[1:] = digests[order[1:]] != digests[order[:-1]]
+    return order[first]
+
+
 def _words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").encode("utf-8", "replace"))
 
@@ -56,11 +64,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     doc = F.xxhash64(id_col, text_col)
     texts = docs.select(F.coalesce(F.col(id_col), F.lit(2**63 - 1)).alias("id"), doc.alias("doc"), F.col(text_col).alias("text"))
-    chunks = (texts.mapInPandas(_chunks, "id long, doc long, digests array<long>")
-              .select("id", "doc", F.posexplode("digests").alias("at", "digest")).repartition("digest"))
-    firsts = (chunks.groupBy("digest").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.min_by("doc", "id").alias("first"))
-              .where("low <> high").select("digest", "first"))
-    repeated = stored(chunks.join(firsts, "digest").where("doc <> first").groupBy("doc")
+    chunks = (texts.mapInPandas(_chunks, "id long, doc long, at array<int>, digests array<long>")
+              .select("id", "doc", F.inline(F.arrays_zip("at", "digests"))).withColumnRenamed("digests", "digest").repartition("digest"))
+    # Both sides of the next join read the same columns, so Spark shuffles the chunks once.
+    firsts = (chunks.groupBy("digest").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.min_by("doc", "id").alias("first"),
+                                           F.min("id").alias("first_id"), F.min("at").alias("least"))
+              .where("low <> high and least >= 0").select("digest", "first", "first_id"))
+    repeated = stored(chunks.join(firsts, "digest").where("doc <> first and id >= first_id").groupBy("doc")
                       .agg(F.collect_set("at").alias("repeated")), "repeats")
     return (docs.withColumn("repeat_doc", doc).join(repeated.withColumnRenamed("doc", "repeat_doc"), "repeat_doc", "left")
             .withColumn("repeat_cut", _cutter(least_words)(F.col(text_col), "repeated"))
@@ -70,11 +80,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        digests = []
+        found = []
         for text in batch["text"]:
             words = _words(text)
-            digests.append(chunk_digests(words, chunk_ends(words)).view(np.int64) if len(words) else np.zeros(0, np.int64))
-        yield pd.DataFrame({"id": batch["id"], "doc": batch["doc"], "digests": pd.Series(digests, batch.index, object)})
+            digests = chunk_digests(words, chunk_ends(words)) if len(words) else words
+            at = first_copies(digests)
+            found.append((at.astype(np.int32), digests[at].view(np.int64)))
+        yield batch[["id", "doc"]].join(pd.DataFrame(found, batch.index, ["at", "digests"], object))
 
 
 def without_repeats(text: str | None, repeated: np.ndarray | None, least_words: int) -> tuple[str | None, int]:
@@ -84,7 +96,7 @@ def without_repeats(text: str | None, repeated: np.ndarray | None, least_words:
         return text, 0
     ends = chunk_ends(words)
     again = np.ones(len(ends), bool)
-    again[np.unique(chunk_digests(words, ends), return_index=True)[1]] = False  # later copies within the text
+    again[first_copies(chunk_digests(words, ends))] = False  # later copies within the text
     if repeated is not None:
         again[np.asarray(repeated, np.int64)] = True
     if not again.any():
