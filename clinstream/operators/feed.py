@@ -55,7 +55,6 @@ DOCUMENT_ENVELOPE = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("address", T.StringType()),
     T.StructField("segments", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 HEADER = ["message_id", "message_date", "patient_name", "patient_address"]
@@ -73,12 +72,16 @@ def document_date(c: Column) -> Column:
                   F.try_to_date(head, "yyyy-MM-dd"))
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Segments given as a string that holds an array are not an array.
+_SEGMENTS_IN_STRING = r'"segments"\s*:\s*"'
+
 # A segment or field key ``_id``/``Val`` followed by something other than a string.
 _NON_STRING_TEXT = r'"(_id|Val)"\s*:\s*[^"\s]'
 
 
 def _is_string(value: Column, path: str) -> Column:
-    kind = F.schema_of_variant(F.variant_get(value, path, "variant"))
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
     return F.coalesce(kind == F.lit("STRING"), F.lit(False))
 
 
@@ -88,7 +91,7 @@ def strict_strings(typed: Column, raw: Column) -> Column:
     Spark's JSON reader turns a number or object in a string field into its
     text; the raw segments are re-read as VARIANT to see each value's type.
     """
-    elems = F.variant_get(F.parse_json(raw), "$", "array<variant>")
+    elems = F.try_variant_get(F.try_parse_json(raw), "$", "array<variant>")
     no_fields = F.array().cast("array<variant>")
     kinds = F.transform(elems, lambda e: F.struct(
         _is_string(e, "$._id").alias("id"), _is_string(e, "$.Val").alias("val"),
@@ -116,23 +119,24 @@ def classify_records(feed: DataFrame) -> DataFrame:
     (typed array) and segment_count.  No de-duplication.
     """
     text = F.expr("try_validate_utf8(cast(value as string))")
-    env = F.from_json(F.col("_text"), DOCUMENT_ENVELOPE,
-                      {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    # In brackets, text after the document or a second one shows: the array then has not one element.
+    documents = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(DOCUMENT_ENVELOPE), STRICT_JSON)
     staged = feed.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
-        text.alias("_text")).withColumn("_env", env)
+        text.alias("_text")).withColumn("_documents", documents).withColumn("_env", F.get("_documents", F.lit(0)))
     raw_segments = F.col("_env.segments")
-    staged = staged.withColumn("_typed", F.from_json(raw_segments, SEGMENTS))
+    is_array = F.ltrim(raw_segments).startswith("[") & ~F.col("_text").rlike(_SEGMENTS_IN_STRING)
+    staged = staged.withColumn("_typed", F.when(is_array, F.from_json(raw_segments, SEGMENTS, STRICT_JSON)))
     # Only documents whose raw text shows a non-string _id/Val take the
     # slower VARIANT pass that nulls those values.
     staged = staged.withColumn(
         "_segs", F.when(F.coalesce(raw_segments.rlike(_NON_STRING_TEXT), F.lit(False)),
-                        strict_strings(F.col("_typed"), raw_segments))
+                        F.coalesce(strict_strings(F.col("_typed"), raw_segments), F.col("_typed")))
         .otherwise(F.col("_typed")))
     is_object = F.coalesce(F.ltrim(F.col("_text")).startswith("{"), F.lit(False))
     reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
               .when(F.col("_text").isNull(), F.lit("unparseable"))
-              .when(~is_object | F.col("_env._corrupt").isNotNull(), F.lit("unparseable"))
+              .when(~is_object | F.col("_env").isNull() | (F.size("_documents") != 1), F.lit("unparseable"))
               .when(raw_segments.isNull(), F.lit("no_segments"))
               .when(F.col("_segs").isNull(), F.lit("unparseable"))
               .when(F.exists("_segs", lambda s: s.isNull()), F.lit("unparseable"))

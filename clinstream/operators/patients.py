@@ -6,6 +6,8 @@ patient key.  These jobs key on the record number in PID-3 instead.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,13 +153,14 @@ def pid_identifiers(segments: DataFrame) -> DataFrame:
             .distinct())
 
 
-def link_identifiers(membership: DataFrame, checkpoint_every: int = 2,
-                     max_iterations: int = 100) -> DataFrame:
+def link_identifiers(membership: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Connected components of identifiers linked by shared groups.
 
     Min-label propagation: every identifier starts with the least identifier
     of its groups, then repeatedly takes the least label found in any of
-    its groups, until no label changes.  Each round is two partially
+    its groups, and then that label's own label, until no label changes.  The
+    number of rounds grows with the logarithm of the longest chain, and rounds
+    go on until all labels are final.  Each round is two partially
     aggregated group-bys and two joins; lineage is cut with a reliable
     checkpoint in the shared folder every ``checkpoint_every`` rounds.
     Returns identifier, component_id, component_size.
@@ -169,11 +172,13 @@ def link_identifiers(membership: DataFrame, checkpoint_every: int = 2,
     labels = (members.join(group_min, "group")
               .groupBy("identifier").agg(F.min("g_label").alias("label")))
     labels = labels.checkpoint()
-    for i in range(max_iterations):
+    for i in count():
         group_label = (members.join(labels, "identifier")
                        .groupBy("group").agg(F.min("label").alias("g_label")))
         new_labels = (members.join(group_label, "group")
                       .groupBy("identifier").agg(F.min("g_label").alias("label")))
+        onward = new_labels.select(F.col("identifier").alias("label"), F.col("label").alias("next"))
+        new_labels = new_labels.join(onward, "label").select("identifier", F.col("next").alias("label"))
         if (i + 1) % checkpoint_every == 0:
             new_labels = new_labels.checkpoint()
         else:

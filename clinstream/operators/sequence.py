@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinstream.session import new_run_dir
+
 
 def running_total(df: DataFrame, group: list[str], order: list[str], value: Column, out: str,
                   partitions: int | None = None) -> DataFrame:
@@ -28,7 +30,11 @@ def running_total(df: DataFrame, group: list[str], order: list[str], value: Colu
               .withColumn("_slice", F.spark_partition_id()))
     inside = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_v").over(inside)).persist()
+    # Stored once and read twice: slice numbers must not change between the two reads.
+    local = ranged.withColumn("_local", F.sum("_v").over(inside))
+    path = new_run_dir(spark, "running-total")
+    local.write.parquet(path)
+    local = spark.read.schema(local.schema).parquet(path)
     slices = local.groupBy(*group, "_slice").agg(F.sum("_v").alias("_t"))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -15,10 +15,6 @@ from clinstream.operators.structure import WHITESPACE_CLASS
 
 NOT_ALNUM = "[^A-Za-z0-9]"
 
-# Stop lists up to this size are applied inside each row; larger lists
-# are applied with a join instead.
-INLINE_STOP_WORDS_LIMIT = 100_000
-
 
 def note_terms(note: Column) -> Column:
     """Split a note at white space, keep ASCII letters and digits, lower-case, drop empties."""
@@ -39,30 +35,15 @@ def clean_note_terms(visits: DataFrame, note: str = "reason_for_visit") -> DataF
     return visits.select("source", "message_no", "seq", note_terms(F.col(note)).alias("terms"))
 
 
-def remove_stop_words(terms: DataFrame, stop_terms: DataFrame, key: tuple[str, ...] =
-                      ("source", "message_no", "seq"), column: str = "terms") -> DataFrame:
+def remove_stop_words(terms: DataFrame, stop_terms: DataFrame, column: str = "terms") -> DataFrame:
     """Drop every term equal to a stop term, keeping order, repeats and all other columns.
 
-    The stop list is reference data of fixed size (a few hundred words).
-    Its size is checked: up to ``INLINE_STOP_WORDS_LIMIT`` words it is
-    applied inside each row with no shuffle; a larger list is applied by
-    an anti-join on exploded terms followed by a regroup on ``key``.
+    The stop list is reference data of a few hundred words.  It travels with
+    the plan and is applied inside each row, so any number of rows needs no shuffle.
     """
-    words = stop_terms.select(F.col("term").alias("_stop")).distinct()
-    n_words = words.count()
-    if n_words <= INLINE_STOP_WORDS_LIMIT:
-        stop_list = sorted(r["_stop"] for r in words.collect() if r["_stop"] is not None)
-        stop = F.array(*[F.lit(w) for w in stop_list]) if stop_list \
-            else F.array().cast("array<string>")
-        return terms.withColumn(column, F.filter(F.col(column),
-                                                 lambda t: ~F.array_contains(stop, t)))
-    exploded = terms.select(*key, F.posexplode(column).alias("_pos", "_term"))
-    kept = exploded.join(words, exploded["_term"] == words["_stop"], "left_anti")
-    regrouped = (kept.groupBy(*key)
-                 .agg(F.array_sort(F.collect_list(F.struct("_pos", "_term"))).alias("_t")))
-    out = terms.drop(column).join(regrouped, list(key), "left")
-    return out.withColumn(column, F.coalesce(F.transform("_t", lambda s: s["_term"]),
-                                             F.array().cast("array<string>"))).drop("_t")
+    stop_list = sorted(r["term"] for r in stop_terms.select("term").distinct().collect() if r["term"] is not None)
+    stop = F.array(*[F.lit(w) for w in stop_list]) if stop_list else F.array().cast("array<string>")
+    return terms.withColumn(column, F.filter(F.col(column), lambda t: ~F.array_contains(stop, t)))
 
 
 def clean_code_synonyms(codes: DataFrame) -> DataFrame:

@@ -17,10 +17,14 @@ from clinstream.operators import feed as feed_ops
 from clinstream.operators import tables
 from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
-from clinstream.sources.feed import stream_feed_landing
+from clinstream.sources.feed import stream_feed_table
 from clinstream.streaming.ingest import FeedIngest
 
 
+#: Bus bytes that one micro-batch takes in, so that a backlog drains in several batches.
+BATCH_BYTES = 1 << 30
+
+
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bus landing, spread over all cores when it has few input splits."""
     return spread(table(spark, tables_dir, "hl7_feed"))
@@ -202,25 +206,23 @@ def field_value_profile(spark: SparkSession, tables_dir: str, lg_config_k: int =
 # Streaming ingest into the keyed tables
 # --------------------------------------------------------------------------
 
-def run_feed_ingest(spark: SparkSession, landing: str, contacts: DataFrame | None,
-                    max_files_per_trigger: int | None = None, preview_rows: int = 0,
-                    label: str = "ingest", glob: str | None = None, patients: bool = True,
+def run_feed_ingest(spark: SparkSession, stream: DataFrame, contacts: DataFrame | None,
+                    preview_rows: int = 0, label: str = "ingest", patients: bool = True,
                     field_events: bool = True) -> FeedIngest:
-    """Stream a bus landing folder to its end into a fresh target folder."""
+    """Run a stream of bus records to its end into a fresh target folder."""
     root = new_run_dir(spark, label)
     target = FeedIngest(spark, f"{root}/tables", patients_enabled=patients,
                         field_events_enabled=field_events, preview_rows=preview_rows)
     if contacts is not None:
         target.start_patients_from(contacts)
-    stream = stream_feed_landing(spark, landing, max_files_per_trigger=max_files_per_trigger,
-                                 glob=glob)
     target.run_to_end(stream, f"{root}/checkpoint")
     return target
 
 
 def _ingest_from_tables(spark: SparkSession, tables_dir: str, **kw) -> FeedIngest:
     contacts = table(spark, tables_dir, "patient_contacts")
-    return run_feed_ingest(spark, tables_dir, contacts, glob="hl7_feed.parquet", **kw)
+    stream = stream_feed_table(spark, tables_dir, max_bytes_per_trigger=BATCH_BYTES)
+    return run_feed_ingest(spark, stream, contacts, **kw)
 
 
 def ingest_feed_patients(spark: SparkSession, tables_dir: str) -> DataFrame:

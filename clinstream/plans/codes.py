@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from clinstream.operators import recommend, text, topics
 from clinstream.plans import messages
 from clinstream.plans.catalog import table, table_path
-from clinstream.session import new_run_dir, shared_dir
+from clinstream.session import lasting_dir, new_run_dir
 from clinstream.sources import storage
 from clinstream.sources.codes import read_code_csv, write_prepared_codes
-from clinstream.sources.feed import stream_feed_landing
+from clinstream.sources.feed import stream_feed_table
 from clinstream.streaming.recommend import VisitRecommender
 
 VISIT_KEY = ("source", "message_no", "seq")
@@ -213,7 +213,8 @@ def fit_and_store_model(spark: SparkSession, tables_dir: str, path: str | None =
                         ) -> tuple[str, PipelineModel]:
     """The topic model of the code dictionary, fitted once and stored.
 
-    Without ``path`` the model lives under the shared folder, keyed by the
+    Its likelihood bounds on the dictionary are stored beside it.  Without ``path``
+    the model lives under the shared folder, keyed by the
     dictionary's files (names, sizes, times) and the model parameters, so
     every job that scores with it loads the same stored model, and a changed
     dictionary gets a new one.
@@ -221,37 +222,48 @@ def fit_and_store_model(spark: SparkSession, tables_dir: str, path: str | None =
     if path is None:
         dictionary = table_path(tables_dir, "code_dictionary")
         key = f"{storage.fingerprint(spark, dictionary)}-k{k}-s{seed}"
-        path = f"{shared_dir(spark)}/topic-models/{key}"
+        path = f"{lasting_dir(spark)}/topic-models/{key}"
     if not storage.is_done(spark, path):
         docs = tokenize_code_terms(spark, tables_dir)
         vocabulary = topics.fit_vocabulary(docs)
         model = topics.fit_topic_model(docs, vocabulary, k=k, seed=seed)
         model.write().overwrite().save(path)
+        topics.evaluate_topics(model, {"codes": docs}, spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/bounds")
         storage.mark_done(spark, path)
     return path, PipelineModel.load(path)
 
 
 def fit_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and store the model; returns where it is and its shape."""
+    """Fit and store the model; returns where it is, its shape and its likelihood bounds."""
     path, model = fit_and_store_model(spark, tables_dir)
     lda = topics.lda_stage(model)
-    return spark.createDataFrame(
-        [(path, int(lda.getK()), len(topics.vocabulary_of(model)), int(lda.getSeed()))],
-        "model_path string, k int, vocabulary_size int, seed long")
+    return spark.read.parquet(f"{path}/bounds").select(
+        F.lit(path).alias("model_path"), F.lit(int(lda.getK())).alias("k"),
+        F.lit(len(topics.vocabulary_of(model))).alias("vocabulary_size"),
+        F.lit(int(lda.getSeed())).cast("long").alias("seed"), "log_likelihood", "log_perplexity")
 
 
-def _code_docs_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One token document per distinct code (the least prepared row of the code)."""
-    prepared = prepared_codes(spark, tables_dir)
-    docs = topics.tokenize_terms(prepared, keep=("code", "component", "status",
-                                                 "related_names"))
-    best = F.min(F.struct("related_names", "status", "component", "tokens"))
-    return docs.groupBy("code").agg(best.alias("d")).select("code", F.col("d.tokens")
-                                                            .alias("tokens"))
+def topic_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct code and component under each topic that the learned model gives its rows."""
+    _, model = fit_and_store_model(spark, tables_dir)
+    docs = topics.tokenize_terms(prepared_codes(spark, tables_dir), keep=("code", "component"))
+    scored = topics.score_topics(model, docs, ("code", "component"))
+    return (scored.select(topics.dominant_topic(F.col("weights")).alias("issue"), "code", "component")
+            .where(F.col("issue").isNotNull()).distinct())
+
+
+def visit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned topic of every distinct visit; join with ``topic_codes`` for its candidate codes."""
+    _, model = fit_and_store_model(spark, tables_dir)
+    groups = (visit_tokens(spark, tables_dir).select(*recommend.GROUP_KEY, "tokens")
+              .groupBy(*recommend.GROUP_KEY).agg(F.first("tokens").alias("tokens")))
+    return (topics.score_topics(model, groups, tuple(recommend.GROUP_KEY))
+            .select(*recommend.GROUP_KEY, topics.dominant_topic(F.col("weights")).alias("issue"))
+            .where(F.col("issue").isNotNull()))
 
 
 def _scored(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
-    codes = _code_docs_by_code(spark, tables_dir).select(
+    codes = tokenize_code_terms(spark, tables_dir).select(
         F.lit("code").alias("doc_kind"), F.col("code").alias("doc_id"), "tokens")
     visits = visit_tokens(spark, tables_dir).select(
         F.lit("visit").alias("doc_kind"), _visit_doc_id().alias("doc_id"), "tokens")
@@ -280,19 +292,7 @@ def evaluate_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_codes_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes per visit by the dominant topic of one model learned on the dictionary."""
-    _, model = fit_and_store_model(spark, tables_dir)
-    code_docs = _code_docs_by_code(spark, tables_dir)
-    prepared = prepared_codes(spark, tables_dir).select("code", "component")
-    code_topics = (topics.score_topics(model, code_docs, ("code",))
-                   .select("code", topics.dominant_topic(F.col("weights")).alias("issue")))
-    codes = prepared.join(code_topics, "code")
-    groups = (visit_tokens(spark, tables_dir)
-              .select(*recommend.GROUP_KEY, "tokens")
-              .groupBy(*recommend.GROUP_KEY).agg(F.first("tokens").alias("tokens")))
-    visit_topics = (topics.score_topics(model, groups, tuple(recommend.GROUP_KEY))
-                    .select(*recommend.GROUP_KEY,
-                            topics.dominant_topic(F.col("weights")).alias("issue")))
-    return recommend.recommend_by_topic(visit_topics, codes)
+    return recommend.recommend_by_topic(visit_topics(spark, tables_dir), topic_codes(spark, tables_dir))
 
 
 def load_code_dictionary(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
@@ -308,16 +308,10 @@ def stream_visit_recommendations(spark: SparkSession, tables_dir: str) -> DataFr
     """Recommend codes for bus visits as a stream, scored with the stored dictionary model."""
     root = new_run_dir(spark, "visit-recommendations")
     _, model = fit_and_store_model(spark, tables_dir)
-    code_docs = _code_docs_by_code(spark, tables_dir)
-    prepared = prepared_codes(spark, tables_dir).select("code", "component")
-    code_topics = (topics.score_topics(model, code_docs, ("code",))
-                   .select("code", topics.dominant_topic(F.col("weights")).alias("issue")))
-    per_code = (prepared.join(code_topics, "code")
-                .groupBy("issue", "code").agg(F.min("component").alias("component")))
-    lists = recommend.topic_code_lists(per_code).persist()
+    lists = recommend.topic_code_lists(topic_codes(spark, tables_dir)).persist()
     job = VisitRecommender(spark, model, lists, table(spark, tables_dir, "stop_terms"),
                            f"{root}/results")
-    stream = stream_feed_landing(spark, tables_dir, glob="hl7_feed.parquet")
+    stream = stream_feed_table(spark, tables_dir)
     query = job.start(stream, f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
     if query.exception() is not None:

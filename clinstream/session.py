@@ -58,6 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder ``spark.checkpoint.dir`` itself, for results that later applications reuse.
+
+    Spark gives each application its own folder below it, which :func:`shared_dir` returns.
+    """
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     base = shared_dir(spark)

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Keep padding, and tell a missing value from an empty one.
+EXACT_VALUES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                "nullValue": "\\N", "emptyValue": ""}
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-               "mode": "PERMISSIVE", "encoding": "UTF-8"}
+               "mode": "PERMISSIVE", "encoding": "UTF-8", **EXACT_VALUES}
 
 
 def read_code_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -24,7 +27,7 @@ def read_code_csv(spark: SparkSession, path: str, columns: list[str] | None = No
 def write_code_csv(codes: DataFrame, path: str) -> None:
     """Write a dictionary as CSV with a header, quoting values that need it."""
     (codes.write.mode("overwrite")
-     .options(header="true", quote='"', escape='"', quoteAll="true", emptyValue='""')
+     .options(header="true", quote='"', escape='"', quoteAll="true", **EXACT_VALUES)
      .csv(path))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinstream.sources import storage
+
 TOPIC = "hl7-messages"
 
 FEED_SCHEMA = T.StructType([
@@ -50,19 +52,27 @@ def stream_feed_landing(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+def stream_feed_table(spark: SparkSession, tables_dir: str, **bounds) -> DataFrame:
+    """Stream the table ``hl7_feed.parquet`` of a tables folder: one file, or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/hl7_feed.parquet"
+    if storage.is_folder(spark, path):
+        return stream_feed_landing(spark, path, **bounds)
+    return stream_feed_landing(spark, tables_dir, glob="hl7_feed.parquet", **bounds)
+
+
 def stream_kafka(spark: SparkSession, servers: str, topics: str = TOPIC,
                  max_offsets_per_trigger: int | None = None,
                  starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to the bus topic.  Needs the spark-sql-kafka package on the classpath.
 
     ``max_offsets_per_trigger`` bounds the records read by one micro-batch,
-    so a backlog drains in steady batches instead of one huge one.
+    so a backlog drains in steady batches instead of one huge one.  The query
+    fails if records were deleted before it read them.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topics)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*[F.col(c) for c in FEED_COLUMNS])

@@ -1,7 +1,8 @@
 """The stored segment table and the exported message documents.
 
-The segment table is Parquet partitioned by ``segment_id``, so jobs that
-read one segment type (observations read only OBX) prune to one folder.
+The segment table is Parquet in one folder per segment type, so jobs that
+read one type (observations read only OBX) touch one folder.  Lines whose first
+element is not a plain segment name share a folder of their own.
 An overwrite replaces the whole table.
 """
 
@@ -26,12 +27,20 @@ SEGMENT_TABLE_SCHEMA = T.StructType([
     T.StructField("field_count", T.IntegerType()),
     T.StructField("valued_count", T.IntegerType()),
     T.StructField("segment_id", T.StringType()),
+    T.StructField("segment_type", T.StringType()),
 ])
+OTHER_TYPE = "other"
+
+
+def with_segment_type(segments: DataFrame) -> DataFrame:
+    """The table's columns plus ``segment_type``, which names the row's folder."""
+    plain = F.col("segment_id").rlike("^[A-Z][A-Z0-9]{2}$")
+    return segments.select(*SEGMENT_TABLE_COLUMNS, F.when(plain, F.col("segment_id")).otherwise(OTHER_TYPE).alias("segment_type"))
 
 
 def write_segments(segments: DataFrame, path: str, mode: str = "overwrite",
                    rebalance: bool = False) -> None:
-    """Store the segment table partitioned by segment_id (overwrite replaces it whole).
+    """Store the segment table in folders by segment type (overwrite replaces it whole).
 
     By default there is no shuffle: each task sorts its rows by segment type
     and writes one file per type it holds, which on a large cluster means
@@ -40,26 +49,22 @@ def write_segments(segments: DataFrame, path: str, mode: str = "overwrite",
     size and splits the dominant types (OBX) over several tasks; this costs
     one shuffle and pays off for a table that is read often.
     """
-    rows = segments.select(*SEGMENT_TABLE_COLUMNS)
+    rows = with_segment_type(segments)
     if rebalance:
-        rows = rows.hint("rebalance", "segment_id")
+        rows = rows.hint("rebalance", "segment_type")
     (rows
      .write.mode(mode)
      .option("partitionOverwriteMode", "static")
-     .partitionBy("segment_id")
+     .partitionBy("segment_type")
      .parquet(path))
 
 
-def append_segments(segments: DataFrame, path: str) -> None:
-    """Add rows to the stored segment table (used by the streaming file ingest)."""
-    (segments.select(*SEGMENT_TABLE_COLUMNS)
-     .write.mode("append").partitionBy("segment_id").parquet(path))
-
-
-def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored segment table back in its column order."""
-    return (spark.read.schema(SEGMENT_TABLE_SCHEMA).parquet(path)
-            .select(*SEGMENT_TABLE_COLUMNS))
+def read_segments(spark: SparkSession, path: str, segment_id: str | None = None) -> DataFrame:
+    """Read the stored segment table; with ``segment_id``, only that plain type's folder."""
+    rows = spark.read.schema(SEGMENT_TABLE_SCHEMA).parquet(path)
+    if segment_id:
+        rows = rows.where(F.col("segment_type") == segment_id)
+    return rows.select(*SEGMENT_TABLE_COLUMNS)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clinstream.operators import structure
-from clinstream.operators.structure import SEGMENT_TABLE_COLUMNS
 from clinstream.sources.feed import TOPIC, to_kafka_records
+from clinstream.sources.segments import with_segment_type
 
 
 def _finish(writer, available_now: bool, trigger: str | None) -> object:
@@ -34,10 +34,10 @@ def start_segment_stream(files: DataFrame, table_dir: str, checkpoint: str,
     :func:`clinstream.sources.files.stream_landed_files`; bound the files per
     micro-batch there.
     """
-    segments = structure.build_segment_table(files).select(*SEGMENT_TABLE_COLUMNS)
+    segments = with_segment_type(structure.build_segment_table(files))
     writer = (segments.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
-              .partitionBy("segment_id")
+              .partitionBy("segment_type")
               .outputMode("append"))
     return _finish(writer, available_now, trigger).start(table_dir)
 

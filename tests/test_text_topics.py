@@ -31,17 +31,6 @@ def test_stop_words_keep_order_and_repeats(spark):
     assert got == ["reports", "sore", "sore", "dont", "fever"]
 
 
-def test_stop_words_join_path_matches_inline(spark, monkeypatch, small_tables):
-    visits = jobs.clean_note_terms(spark, small_tables)
-    stops = table(spark, small_tables, "stop_terms")
-    inline = {(r.source, r.message_no, r.seq): r.terms
-              for r in text.remove_stop_words(visits, stops).collect()}
-    monkeypatch.setattr(text, "INLINE_STOP_WORDS_LIMIT", 0)
-    joined = {(r.source, r.message_no, r.seq): r.terms
-              for r in text.remove_stop_words(visits, stops).collect()}
-    assert joined == inline
-
-
 def test_synonym_terms(spark):
     df = spark.createDataFrame([("Hemoglobin A1c; ; Glu-cose ;\"q\"",), (None,)], "r string")
     got = [r.t for r in df.select(text.synonym_terms(F.col("r")).alias("t")).collect()]
