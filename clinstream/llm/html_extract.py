@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinstream.llm.storage import for_python
+
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -226,7 +228,7 @@ def extract_main_text(pages: DataFrame, model: PageModel, html_col: str = "html"
     empty or without main text gives an empty string.  All rows and other columns stay; a
     column named ``text`` is replaced.
     """
-    return pages.withColumn("text", _extractor(model)(F.col(html_col)))
+    return for_python(pages).withColumn("text", _extractor(model)(F.col(html_col)))
 
 
 def _extractor(model: PageModel) -> Callable:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstream.llm.components import connected_components
-from clinstream.llm.storage import stored
+from clinstream.llm.storage import for_python, stored
 from clinstream.llm.words import mixed, shingle_set
 
 #: Slots of the count table (4 MB in all) and of the filter that picks texts to read again (8 MB).
@@ -76,7 +76,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
 def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
     """``id, text_key, n, first`` per row; ``first`` is the component's least id with its text's key, null for empty sets."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+    texts = for_python(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(F.col(text_col)).alias("text_key"))
     nodes = stored(texts.mapInPandas(
         _ranker(_shingle_counts(texts, shingle_words), shingle_words, percent),

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinstream.llm.storage import small_table, stored
+from clinstream.llm.storage import for_python, small_table, stored
 
 #: Languages that are easily confused; any other language is in the family "other".
 FAMILIES = {
@@ -66,7 +66,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     text.  Rows without a label or without letters teach nothing; with no others, the model
     knows no language and answers ``und``.
     """
-    spark = docs.sparkSession
+    spark = for_python(docs).sparkSession
     labelled = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
                 .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -131,7 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A text that is null or has no letter is ``und`` with score 0.  All rows and other
     columns stay; columns of these two names are replaced.
     """
-    return (docs.withColumn("language_found", _predictor(model)(F.col(text_col)))
+    return (for_python(docs).withColumn("language_found", _predictor(model)(F.col(text_col)))
             .withColumns({"lang_pred": F.col("language_found.lang_pred"), "score": F.col("language_found.score")})
             .drop("language_found"))
 

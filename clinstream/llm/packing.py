@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from clinstream.llm.storage import small_table, stored
+from clinstream.llm.storage import for_python, small_table, stored
 
-#: Words whose token ids a worker remembers at most, in about 200 bytes each.
-REMEMBERED_WORDS = 1_500_000
 #: Stands for the end of a text among its words; white space is never part of a word.
 _END = b"\n"
 
@@ -50,8 +48,8 @@ class WordTokenizer:
     Each distinct word is tokenized once and remembered.
     """
 
-    def __init__(self, path: str, end_id: int):
-        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+    def __init__(self, path: str, end_id: int, remembered_words: int):
+        self.tokenizer, self.end_id, self.most = Tokenizer.from_file(path), end_id, remembered_words
         self._forget()
 
     def _forget(self):
@@ -70,7 +68,7 @@ class WordTokenizer:
     def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, with ``end_id`` after the last."""
         for start in range(0, len(texts), 512):
-            if len(self.numbers) > REMEMBERED_WORDS:
+            if len(self.numbers) > self.most:
                 self._forget()
             words, ends = [], []
             for text in texts[start:start + 512]:
@@ -87,12 +85,13 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str, end_id: int) -> WordTokenizer:
-    return WordTokenizer(path, end_id)
+def _tokenizer(path: str, end_id: int, remembered_words: int) -> WordTokenizer:
+    return WordTokenizer(path, end_id, remembered_words)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
-                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True) -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True,
+                   remembered_words: int = 1_200_000) -> DataFrame:
     """Tokenize every whole text and place its pieces in sequences of ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; a null text is empty.  Only documents longer
@@ -103,14 +102,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     rows and null ids are packed like any other; an empty table gives an empty one.
 
     ``tokenizer_file`` must exist on every worker.  Its tokenizer must treat words between
-    white space on their own, as those with a word-splitting rule do.
+    white space on their own, as those with a word-splitting rule do.  A worker remembers the ids of
+    ``remembered_words`` words, in about 200 bytes each; fewer save memory and take more time.
     """
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("ids_crc32", "long"), ("part", "integer"), ("nth", "long")):
         schema.add(name, kind)
     if keep_ids:
         schema.add("ids", T.ArrayType(T.IntegerType()))
-    pieces = stored(docs.select(id_col, text_col).mapInArrow(_cutter(tokenizer_file, capacity, end_id, keep_ids), schema), "pieces")
+    pieces = stored(for_python(docs).select(id_col, text_col).mapInArrow(
+        _cutter(tokenizer_file, capacity, end_id, keep_ids, remembered_words), schema), "pieces")
 
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("count"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,12 +127,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
             .select(id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids))
 
 
-def _cutter(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool) -> Callable:
+def _cutter(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool, remembered_words: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows, ids = [], []
-            for row, tokens in enumerate(_tokenizer(tokenizer_file, end_id).encode_all(batch.column(1).to_pylist())):
+            for row, tokens in enumerate(_tokenizer(tokenizer_file, end_id, remembered_words).encode_all(batch.column(1).to_pylist())):
                 tokens = tokens.astype("<u4", copy=False)
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]

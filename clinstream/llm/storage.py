@@ -22,6 +22,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Hand a table of long texts to Python workers in batches of at most 1000 rows.
+
+    Spark's default of 10,000 rows can fill a worker's memory.  The setting stays for the session.
+    """
+    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", texts.sparkSession.conf
+    if not 0 < int(conf.get(name, "10000")) <= 1000:
+        conf.set(name, "1000")
+    return texts
+
+
 def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A table from a short list of rows that the driver holds, built by Spark's JSON functions."""
     return (spark.range(1)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinstream.llm.storage import stored
+from clinstream.llm.storage import for_python, stored
 from clinstream.llm.words import mixed, word_bounds, word_hashes
 
 #: A chunk ends where the low bits of the gear hash are zero: every fourth word on average.
@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stays null; a text may end up empty.  All rows and other columns stay.
     """
     doc = F.xxhash64(id_col, text_col)
-    texts = docs.select(F.coalesce(F.col(id_col), F.lit(2**63 - 1)).alias("id"), doc.alias("doc"), F.col(text_col).alias("text"))
+    texts = for_python(docs).select(F.coalesce(F.col(id_col), F.lit(2**63 - 1)).alias("id"), doc.alias("doc"), F.col(text_col).alias("text"))
     chunks = (texts.mapInPandas(_chunks, "id long, doc long, at array<int>, digests array<long>")
               .select("id", "doc", F.inline(F.arrays_zip("at", "digests"))).withColumnRenamed("digests", "digest").repartition("digest"))
     # Both sides of the next join read the same columns, so Spark shuffles the chunks once.

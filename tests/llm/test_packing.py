@@ -7,18 +7,16 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from clinstream.llm import packing
 from clinstream.llm.packing import pack_documents, plan_sequences
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_round_trip(documents, monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+def test_round_trip(documents):
     texts = [None, "", "  ", "Hello, World! it's 42 é", "<|endoftext|> x", "same", "same", " ".join(f"w{i}" for i in range(400)), "x" * 5000]
     texts += [" ".join(["word"] * n) for n in range(1, 70)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "no id"), (5, "same")]
-    packed = pack_documents(documents(rows), TOKENIZER, capacity=64).collect()
+    packed = pack_documents(documents(rows), TOKENIZER, capacity=64, remembered_words=50).collect()
     tokenizer, pieces, sequences = Tokenizer.from_file(TOKENIZER), defaultdict(list), defaultdict(list)
     for r in packed:
         pieces[r.doc_id].append(r)
