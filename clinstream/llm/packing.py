@@ -9,6 +9,7 @@ those of equal length, which tasks assign on their own.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -49,6 +50,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, end_id: int, remembered_words: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives every core a task
         self.tokenizer, self.end_id, self.most = Tokenizer.from_file(path), end_id, remembered_words
         self._forget()
 
@@ -67,11 +69,11 @@ class WordTokenizer:
 
     def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, with ``end_id`` after the last."""
-        for start in range(0, len(texts), 512):
+        for start in range(0, len(texts), 128):
             if len(self.numbers) > self.most:
                 self._forget()
             words, ends = [], []
-            for text in texts[start:start + 512]:
+            for text in texts[start:start + 128]:
                 words += (text or "").encode().split()
                 words.append(_END)
                 ends.append(len(words))

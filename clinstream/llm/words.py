@@ -13,7 +13,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(SPACES, np.uint8))
 _NEXT_SPACE = re.compile(b"[ \t\n\v\f\r]")
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
