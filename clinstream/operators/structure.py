@@ -178,6 +178,22 @@ def segment_table(texts: DataFrame) -> DataFrame:
             .select(*SEGMENT_TABLE_COLUMNS))
 
 
+def named_segments(texts: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The segments with one of these exact names, with their message header and ``mrn``.
+
+    Lines are picked by name before anything else is computed for them, so this is
+    much cheaper than the full segment table.
+    """
+    lines = F.col("_lines")
+    numbered = F.transform(lines, lambda line, i: F.struct(
+        (i + 1).cast("int").alias("seq"), hl7.segment_name(line).alias("segment_id"), line.alias("segment_value")))
+    return (_with_lines(texts)
+            .select("source", "message_no", hl7.header_struct(lines).alias("h"),
+                    hl7.pid_mrn(hl7.first_segment(lines, "PID")).alias("mrn"),
+                    F.inline(F.filter(numbered, lambda s: s["segment_id"].isin(*names))))
+            .select("source", "message_no", "h.*", "mrn", "seq", "segment_id", "segment_value"))
+
+
 def build_segment_table(files: DataFrame) -> DataFrame:
     """Landed files straight to the segment table."""
     return segment_table(split_messages(files))

@@ -119,3 +119,17 @@ def free_text_search(visits: DataFrame, query: str, note: str = "reason_for_visi
     for w in wanted:
         cond = cond & F.array_contains(terms, F.lit(w))
     return visits.where(cond)
+
+
+def phrase_weights(visits: DataFrame) -> DataFrame:
+    """Every visit's phrases of two neighbouring terms: count and weight.
+
+    The weight is count x ln((N + 1) / (visits with the phrase + 1)) for N visits in all.
+    """
+    following = F.slice("terms", F.lit(2), F.size("terms"))
+    phrases = F.filter(F.zip_with("terms", following, lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
+    counts = (visits.select("source", "message_no", "seq", F.explode(phrases).alias("phrase"))
+              .groupBy("source", "message_no", "seq", "phrase").agg(F.count("*").alias("count")))
+    spread = counts.groupBy("phrase").agg(F.count("*").alias("n_visits"))
+    weight = F.col("count") * F.log(F.lit(visits.count() + 1.0) / (F.col("n_visits") + 1))
+    return counts.join(spread, "phrase").select("source", "message_no", "seq", "phrase", "count", weight.alias("weight"))

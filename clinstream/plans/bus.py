@@ -18,6 +18,8 @@ from clinstream.operators import tables
 from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
 from clinstream.sources.feed import stream_feed_table
+from clinstream.streaming import alerts
+from clinstream.streaming.files import run_to_end
 from clinstream.streaming.ingest import FeedIngest
 
 
@@ -184,22 +186,20 @@ def field_value_profile(spark: SparkSession, tables_dir: str, lg_config_k: int =
                         ) -> DataFrame:
     """Per field address: entries, messages, longest value and approximate distinct values.
 
-    Two aggregation levels: per (field, record) the entry count, the longest
-    value and an HLL sketch of the values; per field the sums, the record
-    count and the estimate of the merged sketches.  Sketches are mergeable
-    and small, so memory stays bounded however many records a field has
-    (2^14 buckets: about 0.8% relative error).
+    Each document gives its field entries and, once per field address it holds, a mark that
+    counts the message.  One aggregation per field then does everything.  The distinct
+    values are estimated by a sketch of bounded size (2^14 buckets: about 0.8% relative error).
     """
-    fields = feed_ops.feed_fields(feed(spark, tables_dir))
-    per_record = (fields.groupBy("field_id", "partition", "offset")
-                  .agg(F.count(F.lit(1)).alias("n"),
-                       F.max(F.length("field_value")).alias("m"),
-                       F.hll_sketch_agg("field_value", lg_config_k).alias("sk")))
-    return (per_record.groupBy("field_id")
-            .agg(F.sum("n").cast("long").alias("n_entries"),
-                 F.count(F.lit(1)).alias("n_messages"),
-                 F.max("m").cast("int").alias("max_length"),
-                 F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("approx_distinct")))
+    docs = feed_ops.accepted_records(feed(spark, tables_dir), "segments")
+    fields = F.flatten(F.filter(F.transform("segments", lambda s: s["Fields"]), lambda f: f.isNotNull()))
+    entries = F.transform("fields", lambda f: F.struct(f["_id"].alias("field_id"), f["Val"].alias("value"), F.lit(0).alias("mark")))
+    marks = F.transform(F.array_distinct(F.transform("fields", lambda f: f["_id"])), lambda name: F.struct(
+        name.alias("field_id"), F.lit(None).cast("string").alias("value"), F.lit(1).alias("mark")))
+    return (docs.select(fields.alias("fields")).select(F.inline(F.concat(entries, marks)))
+            .groupBy("field_id")
+            .agg(F.sum(1 - F.col("mark")).alias("n_entries"), F.sum("mark").alias("n_messages"),
+                 F.max(F.length("value")).alias("max_length"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).alias("approx_distinct")))
 
 
 # --------------------------------------------------------------------------
@@ -208,11 +208,11 @@ def field_value_profile(spark: SparkSession, tables_dir: str, lg_config_k: int =
 
 def run_feed_ingest(spark: SparkSession, stream: DataFrame, contacts: DataFrame | None,
                     preview_rows: int = 0, label: str = "ingest", patients: bool = True,
-                    field_events: bool = True) -> FeedIngest:
+                    field_events: bool = True, patient_key: str = "message_id") -> FeedIngest:
     """Run a stream of bus records to its end into a fresh target folder."""
     root = new_run_dir(spark, label)
     target = FeedIngest(spark, f"{root}/tables", patients_enabled=patients,
-                        field_events_enabled=field_events, preview_rows=preview_rows)
+                        field_events_enabled=field_events, preview_rows=preview_rows, patient_key=patient_key)
     if contacts is not None:
         target.start_patients_from(contacts)
     target.run_to_end(stream, f"{root}/checkpoint")
@@ -230,6 +230,21 @@ def ingest_feed_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_from_tables(spark, tables_dir, field_events=False).patients.read()
 
 
+def ingest_patients_by_record_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the bus into a patient table keyed by medical record number; return the table."""
+    stream = stream_feed_table(spark, tables_dir, max_bytes_per_trigger=BATCH_BYTES)
+    return run_feed_ingest(spark, stream, None, label="patients-by-record", field_events=False, patient_key="mrn").patients.read()
+
+
+def stream_abnormal_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the bus into a table of alerts, one per distinct abnormal lab result; return the table."""
+    root = new_run_dir(spark, "abnormal-results")
+    stream = stream_feed_table(spark, tables_dir, max_bytes_per_trigger=BATCH_BYTES)
+    query = alerts.start_alerts(stream, f"{root}/alerts", f"{root}/checkpoint", available_now=True)
+    run_to_end(query)
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{root}/alerts")
+
+
 def ingest_feed_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus into the field-event table; return the table."""
     return _ingest_from_tables(spark, tables_dir, patients=False).field_events.read()

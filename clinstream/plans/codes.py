@@ -127,6 +127,11 @@ def note_term_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataF
     return text.note_term_top_k(remove_stop_words(spark, tables_dir), k)
 
 
+def note_phrase_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each two-word phrase sets a visit note apart from the others."""
+    return text.phrase_weights(remove_stop_words(spark, tables_dir))
+
+
 def free_text_note_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_NOTE_QUERY
                           ) -> DataFrame:
     """Visits whose notes mention every word of a free-text query."""

@@ -8,9 +8,11 @@ first aggregation.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clinstream.operators import patients, profiles, structure, tables
+from clinstream.operators import care, patients, profiles, structure, tables
 from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
 from clinstream.sources import segments as segment_store
@@ -96,6 +98,11 @@ def segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.segment_table(messages(spark, tables_dir))
 
 
+def observation_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The OBX segments of all messages with their message header."""
+    return structure.named_segments(messages(spark, tables_dir), ("OBX",))
+
+
 def dated_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments of messages that carry a valid date."""
     return tables.dated_segments(segments(spark, tables_dir))
@@ -103,12 +110,12 @@ def dated_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observation_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OBX-5 of every observation segment, unchanged."""
-    return tables.observation_values(segments(spark, tables_dir))
+    return tables.observation_values(observation_segments(spark, tables_dir))
 
 
 def visit_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: what each visit was for, one row per OBX segment."""
-    return tables.visit_reasons(segments(spark, tables_dir))
+    return tables.visit_reasons(observation_segments(spark, tables_dir))
 
 
 def visits_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +130,7 @@ def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def condition_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation code and value: messages reporting it and when."""
-    return tables.condition_outcomes(segments(spark, tables_dir))
+    return tables.condition_outcomes(observation_segments(spark, tables_dir))
 
 
 def message_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,29 +174,29 @@ def message_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observation_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per numeric observation code: counts, range and mean of numbers."""
-    return profiles.observation_value_stats(tables.observations(segments(spark, tables_dir)))
+    return profiles.observation_value_stats(tables.observations(observation_segments(spark, tables_dir)))
 
 
 def invalid_numeric_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric-typed observations whose value is missing or not a number."""
     return profiles.invalid_numeric_observations(
-        tables.observations(segments(spark, tables_dir)))
+        tables.observations(observation_segments(spark, tables_dir)))
 
 
 def unknown_observation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observation codes that the code dictionary does not contain."""
-    return profiles.unknown_observation_codes(tables.observations(segments(spark, tables_dir)),
+    return profiles.unknown_observation_codes(tables.observations(observation_segments(spark, tables_dir)),
                                               table(spark, tables_dir, "code_dictionary"))
 
 
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations repeated within one message."""
-    return profiles.duplicate_observations(tables.observations(segments(spark, tables_dir)))
+    return profiles.duplicate_observations(tables.observations(observation_segments(spark, tables_dir)))
 
 
 def abnormal_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation code and abnormal flag: results and messages."""
-    return profiles.abnormal_flag_summary(tables.observations(segments(spark, tables_dir)))
+    return profiles.abnormal_flag_summary(tables.observations(observation_segments(spark, tables_dir)))
 
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,4 +233,48 @@ def observation_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each patient's numeric results per code in time order, with the change between results."""
     texts = messages(spark, tables_dir)
     mrns = patients.messages_with_mrn(texts).select("source", "message_no", "mrn")
-    return patients.observation_trends(tables.observations(structure.segment_table(texts)), mrns)
+    return patients.observation_trends(tables.observations(structure.named_segments(texts, ("OBX",))), mrns)
+
+
+# --------------------------------------------------------------------------
+# Care and research
+# --------------------------------------------------------------------------
+
+def patient_problem_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's diagnoses and allergies and when they were reported."""
+    return care.patient_problem_list(structure.named_segments(messages(spark, tables_dir), ("DG1", "AL1")))
+
+
+def hospital_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions paired with their discharges, for planning of beds and staff."""
+    return care.hospital_stays(messages(spark, tables_dir))
+
+
+def build_lab_results_table(spark: SparkSession, tables_dir: str, segments_dir: str | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Store structured lab results made from the stored segment table, and read them back.
+
+    Without ``segments_dir`` the segment table is built first.  A rerun into the same
+    ``out_dir`` replaces the earlier results as a whole.
+    """
+    if segments_dir is None:
+        segments_dir = new_run_dir(spark, "segments")
+        build_segment_table(spark, tables_dir, segments_dir)
+    out_dir = out_dir or new_run_dir(spark, "lab-results")
+    obx, pid = (segment_store.read_segments(spark, segments_dir, name) for name in ("OBX", "PID"))
+    results = care.lab_results(obx, pid, table(spark, tables_dir, "code_dictionary"))
+    results.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(results.schema).parquet(out_dir)
+
+
+def pseudonymize_segment_table(spark: SparkSession, tables_dir: str, secret: str | None = None,
+                               names: tuple[str, ...] = care.SHARED_SEGMENTS, out_dir: str | None = None) -> DataFrame:
+    """Store a copy of the segments for analysts, with a patient key in place of identifying fields.
+
+    Without ``secret`` a random one is used and forgotten, so the keys of two runs do not match.
+    """
+    key = secret.encode() if secret else secrets.token_bytes(32)
+    out_dir = out_dir or new_run_dir(spark, "shared-segments")
+    copy = care.pseudonymized_segments(structure.named_segments(messages(spark, tables_dir), names), key)
+    copy.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(copy.schema).parquet(out_dir)
