@@ -52,14 +52,14 @@ def _words(text: str | None) -> np.ndarray:
     return word_hashes((text or "").encode("utf-8", "replace"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 30) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 25) -> DataFrame:
     """Cut passages out of texts that an earlier document holds too.
 
     Adds ``removed_words`` and replaces the text by what is left.  Of each repeated chunk, the document with
     the least id keeps its first copy.  Elsewhere, neighbouring repeated chunks of at least
     ``least_words`` words together are removed; shorter repeats, such as phrases that
     many people write, stay.  A passage may keep a few words at its ends, where chunks reach into
-    other text.  Rows that agree in id and text are one document and are treated alike.  A null text
+    other text, so ``least_words`` is half of the 50 words from which a passage should be found.  Rows that agree in id and text are one document and are treated alike.  A null text
     stays null; a text may end up empty.  All rows and other columns stay.
     """
     doc = F.xxhash64(id_col, text_col)

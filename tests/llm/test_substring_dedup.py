@@ -36,3 +36,12 @@ def test_repeats_within_a_text_and_long_texts(documents):
     assert found[1].removed_words >= 35 and found[1].text.startswith(passage)
     assert found[2].text == long and found[3].removed_words == 0
     assert remove_repeats(documents([])).collect() == []
+
+
+def test_passages_of_just_over_fifty_words_are_found(documents):
+    rng = random.Random(7)
+    text = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    passages = [text(51) for _ in range(400)]
+    rows = [(copy * 1000 + i, f"{text(30)} {p} {text(30)}") for copy in range(2) for i, p in enumerate(passages)]
+    found = remove_repeats(documents(rows)).where("removed_words > 0").collect()
+    assert len(found) >= 0.99 * len(passages) and all(r.doc_id >= 1000 for r in found)
