@@ -8,11 +8,16 @@ An overwrite replaces the whole table.
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinstream.operators.structure import SEGMENT_TABLE_COLUMNS
+from clinstream.sources import storage
 
 SEGMENT_TABLE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
@@ -67,6 +72,42 @@ def read_segments(spark: SparkSession, path: str, segment_id: str | None = None)
     return rows.select(*SEGMENT_TABLE_COLUMNS)
 
 
+def _compacted(spark: SparkSession, compact_dir: str) -> tuple[int, dict]:
+    latest = storage.latest_version(spark, f"{compact_dir}/_log")
+    return (latest[0], json.loads(latest[1])) if latest else (0, {"parts": [], "files": []})
+
+
+def _landed_since(spark: SparkSession, path: str, state: dict) -> list[str]:
+    return sorted(set(spark.read.schema(SEGMENT_TABLE_SCHEMA).parquet(path).inputFiles()) - set(state["files"]))
+
+
+def compact_segments(spark: SparkSession, path: str, compact_dir: str) -> None:
+    """Rewrite the small files that a stream appended to the segment table at ``path`` into larger ones.
+
+    Only files that landed since the last compaction are read, so each row is rewritten once.
+    The new files become visible by one entry in a commit log: :func:`read_compacted_segments`
+    sees either the old or the new version, and the stream goes on appending to ``path``.
+    """
+    version, state = _compacted(spark, compact_dir)
+    files = _landed_since(spark, path, state)
+    if files:
+        part = f"{compact_dir}/part-{uuid.uuid4().hex}"
+        write_segments(spark.read.schema(SEGMENT_TABLE_SCHEMA).option("basePath", path).parquet(*files), part, rebalance=True)
+        storage.commit_version(spark, f"{compact_dir}/_log", version + 1,
+                               json.dumps({"parts": state["parts"] + [part], "files": state["files"] + files}))
+
+
+def read_compacted_segments(spark: SparkSession, path: str, compact_dir: str, segment_id: str | None = None) -> DataFrame:
+    """The segment table from its compacted files and those that landed at ``path`` since."""
+    _, state = _compacted(spark, compact_dir)
+    parts = [read_segments(spark, part, segment_id) for part in state["parts"]]
+    files = _landed_since(spark, path, state)
+    if files or not parts:
+        rows = spark.read.schema(SEGMENT_TABLE_SCHEMA).option("basePath", path).parquet(*(files or [path]))
+        parts.append((rows.where(F.col("segment_type") == segment_id) if segment_id else rows).select(*SEGMENT_TABLE_COLUMNS))
+    return reduce(DataFrame.union, parts)
+
+
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write one JSON message document per line; a rerun replaces the folder's output."""
     documents.select(F.col("document").alias("value")).write.mode("overwrite").text(path)
