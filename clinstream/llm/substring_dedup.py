@@ -64,13 +64,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     doc = F.xxhash64(id_col, text_col)
     texts = for_python(docs).select(F.coalesce(F.col(id_col), F.lit(2**63 - 1)).alias("id"), doc.alias("doc"), F.col(text_col).alias("text"))
-    chunks = (texts.mapInPandas(_chunks, "id long, doc long, at array<int>, digests array<long>")
-              .select("id", "doc", F.inline(F.arrays_zip("at", "digests"))).withColumnRenamed("digests", "digest").repartition("digest"))
-    # Both sides of the next join read the same columns, so Spark shuffles the chunks once.
-    firsts = (chunks.groupBy("digest").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.min_by("doc", "id").alias("first"),
-                                           F.min("id").alias("first_id"), F.min("at").alias("least"))
-              .where("low <> high and least >= 0").select("digest", "first", "first_id"))
-    repeated = stored(chunks.join(firsts, "digest").where("doc <> first and id >= first_id").groupBy("doc")
+    found = stored(texts.mapInPandas(_chunks, "id long, doc long, at array<int>, digests array<long>"), "chunks")
+    chunks = found.select("id", "doc", F.inline(F.arrays_zip("at", "digests"))).withColumnRenamed("digests", "digest")
+    # A chunk that very many documents hold is counted before the shuffle, and the join may split its rows.
+    firsts = (chunks.groupBy("digest").agg(F.count("*").alias("holders"), F.min_by("doc", "id").alias("first"))
+              .where("holders > 1").select("digest", "first"))
+    repeated = stored(chunks.select("doc", "at", "digest").join(firsts, "digest").where("doc <> first").groupBy("doc")
                       .agg(F.collect_set("at").alias("repeated")), "repeats")
     return (docs.withColumn("repeat_doc", doc).join(repeated.withColumnRenamed("doc", "repeat_doc"), "repeat_doc", "left")
             .withColumn("repeat_cut", _cutter(least_words)(F.col(text_col), "repeated"))
