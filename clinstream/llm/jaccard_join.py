@@ -94,14 +94,14 @@ def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
 def _linked(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, root`` for every node that links with another node."""
     spread = (nodes.where("n > 0").select("node", "n_index", F.posexplode("ranked").alias("at", "token"))
-              .select("token", "node", (F.col("at") < F.col("n_index")).alias("indexed")).repartition("token"))
-    # Both sides of the next join read the same columns, so Spark shuffles the postings once.
+              .select("token", "node", (F.col("at") < F.col("n_index")).alias("indexed")))
+    # Counting starts before the shuffle, and the join may split the rows of a token that very many nodes hold.
     repeated = (spread.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.max("indexed").alias("indexed"))
                 .where("a <> b and indexed").select("token"))
     about = stored(nodes.where("n > 0").groupBy("node").agg(
         F.min("text_key").alias("text_key"), F.max("n").alias("n"), F.max("commonest").alias("commonest"), F.first("marks").alias("marks")), "nodes")
-    entries = stored(spread.join(repeated, "token", "left_semi").groupBy("token", "node").agg(F.max("indexed").alias("indexed"))
-                     .join(about.select("node", "n", "commonest"), "node"), "entries")
+    entries = stored(spread.join(repeated, "token", "left_semi").join(about.select("node", "n", "commonest"), "node")
+                     .groupBy("node", "token", "n", "commonest").agg(F.max("indexed").alias("indexed")), "entries")
 
     # Hold every node against the most central node of each of its tokens.
     heads = (entries.where("indexed").groupBy("token")
@@ -195,6 +195,7 @@ def _joined(pieces: DataFrame, merge: Callable, kind: type, size: int) -> np.nda
 
 def _ranker(counts: np.ndarray, shingle_words: int, percent: int) -> Callable:
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ranked_nodes = set()  # copies that one task meets list their shingles once
         for batch in batches:
             rows = []
             for text in batch["text"]:
@@ -203,11 +204,12 @@ def _ranker(counts: np.ndarray, shingle_words: int, percent: int) -> Callable:
                 # A token's code starts with its count, so that sorting puts rare ones first.
                 codes = np.sort(tokens >> np.uint64(8) | counts[tokens >> np.uint64(64 - COUNT_BITS)].astype(np.uint64) << np.uint64(56))
                 probed = n + 1 - -(-percent * n // 100)
-                rows.append((int(mixed(np.sum(mixed(tokens), keepdims=True, dtype=np.uint64)).view(np.int64)[0]), n,
-                             int(codes[0] >> np.uint64(56)) if n else 0,
+                node = int(mixed(np.sum(mixed(tokens), keepdims=True, dtype=np.uint64)).view(np.int64)[0])
+                rows.append((node, n, int(codes[0] >> np.uint64(56)) if n else 0,
                              n + 1 - -(-2 * percent * n // (100 + percent)),
                              np.packbits(np.bincount((tokens >> MARK_SHIFT).astype(np.int64), minlength=MARKS) & 1 == 1).view(np.int64),
-                             codes[:probed].view(np.int64) if n else []))
+                             codes[:probed].view(np.int64) if n and node not in ranked_nodes else []))
+                ranked_nodes.add(node)
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "text_key": batch["text_key"]}).join(
                 pd.DataFrame(rows, columns=["node", "n", "commonest", "n_index", "marks", "ranked"], index=batch.index))
     return rank
