@@ -61,6 +61,14 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of words from ``starts`` up to ``ends``, whatever its length."""
+    up, down = _powers(max(_BLOCK * 2, len(words)))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The hashes of all runs of ``size`` words; with fewer words, one hash of the whole sequence."""
     if not len(words):

@@ -2,7 +2,9 @@
 
 import random
 
-from clinstream.llm.substring_dedup import remove_repeats
+import numpy as np
+
+from clinstream.llm.substring_dedup import remove_repeats, windows
 
 
 def test_passage_stays_in_one_document(documents):
@@ -45,3 +47,27 @@ def test_passages_of_just_over_fifty_words_are_found(documents):
     rows = [(copy * 1000 + i, f"{text(30)} {p} {text(30)}") for copy in range(2) for i, p in enumerate(passages)]
     found = remove_repeats(documents(rows)).where("removed_words > 0").collect()
     assert len(found) >= 0.99 * len(passages) and all(r.doc_id >= 1000 for r in found)
+
+
+def test_common_phrases_in_a_row_are_no_passage(documents):
+    """Texts made up of few words share nearly all short phrases, but no passage."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice("abcdefgh") for _ in range(400))) for i in range(300)]
+    found = {r.doc_id: (r.text, r.removed_words) for r in remove_repeats(documents(rows)).collect()}
+    assert found == {i: (t, 0) for i, t in rows}
+
+
+def test_one_of_the_documents_without_an_id_keeps_the_passage(documents):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    passage = text(300)
+    found = remove_repeats(documents([(None, f"{text(20)} {passage} {text(20)}") for _ in range(12)]).repartition(6)).collect()
+    assert sorted(r.removed_words > 0 for r in found) == [False] + [True] * 11 and sum(passage in r.text for r in found) == 1
+
+
+def test_windows_cover_every_word():
+    rng = np.random.default_rng(5)
+    for size in [25, 26, 60, 500] * 100:
+        words = rng.choice(rng.integers(0, 2**63, rng.integers(1, 9), dtype=np.uint64), size)  # few words make long chunks
+        starts, stops = windows(words, 25)
+        assert starts[0] == 0 and stops[-1] == size and (stops - starts >= 25).all() and (starts[1:] <= stops[:-1]).all()
