@@ -1,6 +1,6 @@
 """License notices in texts, found by an ordered list of signature rules.
 
-Every rule is a phrase with a keyword.  The keyword is looked for first, and only
+Every rule is a phrase with a keyword: a sentence of a license's own text, or a way to name the license.  The keyword is looked for first, and only
 rules whose keyword occurs run their regular expression.  Detections are then settled
 in order of priority: one that lies inside an accepted detection is dropped.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinstream.llm.license_texts import SENTENCES
 from clinstream.llm.storage import for_python
 
 #: Phrases whose every place counts, and their labels.
@@ -74,17 +75,20 @@ class Signature(NamedTuple):
 
 
 def _phrase(text: str) -> re.Pattern:
-    """Words that stand one after the other; "(?:the|a)?" marks a word that may be missing."""
-    parts = [rb"(?:(?:the|a)" + _GAP + rb")?" if w == "(?:the|a)?" else w.encode() + _GAP for w in text.split()]
+    """Words that stand one after the other; "(?:the|a)?" marks a word that may be missing, "...9" up to 9 bytes of any text."""
+    parts = [rb"(?:(?:the|a)" + _GAP + rb")?" if w == "(?:the|a)?"
+             else rb"(?s:.{0," + w[3:].encode() + rb"}?)(?<!" + _IN_WORD + rb")" if w.startswith("...")
+             else w.encode() + _GAP for w in text.split()]
     return re.compile(rb"(?<!" + _IN_WORD + rb")" + b"".join(parts).removesuffix(_GAP) + rb"(?!" + _IN_WORD + rb")")
 
 
 @lru_cache(maxsize=1)
 def signatures() -> list[Signature]:
-    """The rules in order of priority: names of many words before short ones, full notices before bare names."""
+    """The rules in order of priority: license texts, then names of many words before short ones, full notices before bare names."""
+    texts = [Signature(label, float(confidence), keyword.encode(), _phrase(text)) for label, confidence, keyword, text in SENTENCES]
     rules = [(len(name.split()), confidence, label, form.replace("@", name), max(name.split(), key=len).encode())
              for label, names in LICENSES.items() for name in names.split("|") for form, confidence in FORMS.items()]
-    return [Signature(label, confidence, keyword, _phrase(text))
+    return texts + [Signature(label, confidence, keyword, _phrase(text))
             for _, confidence, label, text, keyword in sorted(rules, key=lambda r: (-r[0], -r[1], r[2], r[3]))]
 
 
