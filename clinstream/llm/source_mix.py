@@ -22,6 +22,7 @@ from clinstream.llm.words import WORD_PATTERN
 BLOCK_DOCUMENTS = 200
 #: Documents among which the last cut is made one by one, and parts that a larger block is searched in.
 CUT_SIZE, CUT_PARTS = 500, 1000
+KEY_END = 2**62
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -54,7 +55,7 @@ def mix_sources(docs: DataFrame, size: Column, key: list[str], source_col: str =
     mix) and ``shards``, an array with one entry per copy taken, empty if none.  All rows and
     other columns stay; columns of these names are replaced.  Each source comes within about
     one short document of its target.  ``size`` is a document's words; ``key`` names columns that
-    tell documents apart, and rows that agree in all of them are taken or left together.
+    tell documents apart, and rows that agree in all of them, and so in size, are taken or left together.
 
     The driver holds one row per source and per block (``shards * blocks_per_shard`` plus one per
     source).  The same input and settings give the same mix.
@@ -75,8 +76,9 @@ def mix_sources(docs: DataFrame, size: Column, key: list[str], source_col: str =
     rows = (rows.join(F.broadcast(sources.select("mix_source", "source_no", "blocks")), F.col("source").eqNullSafe(F.col("mix_source")))
             .select("source_no", (F.col("key") % F.col("blocks")).alias("block"), "key", "size"))
     deal = _deal_blocks(rows, sizes, targets, blocks, shards, np.random.default_rng(seed))
-    dealt = small_table(spark, deal, "source_no int, block long, dealt array<int>, below long, chosen array<long>")
-    in_last = F.col("below").isNull() | (F.col("mix_key") < F.col("below")) | F.array_contains("chosen", F.col("mix_key"))
+    dealt = small_table(spark, deal, "source_no int, block long, dealt array<int>, taken array<struct<low: long, high: long, most: long>>, chosen array<long>")
+    in_taken = F.exists("taken", lambda t: (F.col("mix_key") >= t["low"]) & (F.col("mix_key") < t["high"]) & (t["most"].isNull() | (size <= t["most"])))
+    in_last = F.col("taken").isNull() | in_taken | F.array_contains("chosen", F.col("mix_key"))
     return (docs.withColumn("mix_key", hashed).drop("source_size", "target", "shards")
             .join(F.broadcast(sources), F.col(source_col).eqNullSafe(F.col("mix_source")))
             .withColumn("block", F.col("mix_key") % F.col("blocks"))
@@ -106,7 +108,7 @@ def _deal_blocks(rows: DataFrame, sizes: list[int], targets: list[float], blocks
                 break
             last.append(block)
             if words[i, block][0] > left:
-                cuts[i] = {"block": block, "left": left, "count": words[i, block][1], "low": 0, "high": 2**62}
+                cuts[i] = {"block": block, "left": left, "count": words[i, block][1], "low": 0, "high": KEY_END, "most": None}
             left -= words[i, block][0]
         rounds.append(whole)
         taken.append([(block, k) for k in range(whole) for block in range(blocks[i])] + [(block, whole) for block in last])
@@ -125,7 +127,7 @@ def _deal_blocks(rows: DataFrame, sizes: list[int], targets: list[float], blocks
         for block in range(count):
             row = {"source_no": i, "block": block, "dealt": [shard for _, shard in sorted(home[i, block].items())]}
             if i in cuts and cuts[i]["block"] == block:
-                row |= {"below": cuts[i]["low"], "chosen": cuts[i]["chosen"]}
+                row |= {"taken": cuts[i]["taken"], "chosen": cuts[i]["chosen"]}
             deal.append(row)
     return deal
 
@@ -142,29 +144,47 @@ def _split_quotas(quota: np.ndarray, shards: int, rng: np.random.Generator) -> l
 def _cut_blocks(rows: DataFrame, cuts: dict[int, dict]) -> None:
     """Find which documents of each source's last block are taken, without collecting large blocks.
 
-    Documents below the key ``low`` are taken, and so are those in ``chosen``.  While more than
-    ``CUT_SIZE`` documents are in question, the range of keys narrows to the part where the
-    target is reached.
+    Documents in the key ranges ``taken`` are taken if they have at most ``most`` words, and so are
+    those in ``chosen``.  A long document may cross the target and be left out.  The search then goes on
+    behind it, among documents that still fit; each time, less than half of the gap stays open.
     """
-    spark = rows.sparkSession
+    for cut in cuts.values():
+        cut |= {"taken": [], "chosen": []}
+    open_ones = cuts
+    while open_ones:
+        _cut_once(rows, open_ones)
+        open_ones = {i: c for i, c in open_ones.items() if c["left"] >= 1 and c["high"] < KEY_END}
+        for cut in open_ones.values():
+            cut |= {"low": cut["high"], "high": KEY_END, "most": int(cut["left"]), "count": CUT_SIZE + 1}
+
+
+def _cut_once(rows: DataFrame, cuts: dict[int, dict]) -> None:
+    """Take documents from ``low`` on until the target is reached; ``high`` is where the search ended.
+
+    While more than ``CUT_SIZE`` documents are in question, the range of keys narrows to the part
+    where the target is reached.
+    """
+    spark, begun = rows.sparkSession, {i: c["low"] for i, c in cuts.items()}
     while wide := {i: c for i, c in cuts.items() if c["count"] > CUT_SIZE and c["high"] - c["low"] > CUT_PARTS}:
         found = defaultdict(dict)
         for r in (_within(rows, wide, spark).groupBy("source_no", F.expr("(key - low) div step").alias("part"))
                   .agg(F.sum("size").alias("size"), F.count("*").alias("count")).collect()):
             found[r["source_no"]][r["part"]] = r["size"], r["count"]
         for i, cut in wide.items():
-            step, low = _step(cut), cut["low"]
+            step, low, high = _step(cut), cut["low"], cut["high"]
+            cut |= {"low": high, "count": 0}  # unless a part reaches the target, all are taken
             for part, (size, count) in sorted(found[i].items()):
                 if size > cut["left"]:
-                    cut |= {"low": low + part * step, "high": low + (part + 1) * step, "count": count}
+                    cut |= {"low": low + part * step, "high": min(high, low + (part + 1) * step), "count": count}
                     break
                 cut["left"] -= size
-    sizes = defaultdict(list)
-    if cuts:
-        for r in _within(rows, cuts, spark).groupBy("source_no", "key").agg(F.sum("size").alias("size")).collect():
+    sizes, last = defaultdict(list), {i: c for i, c in cuts.items() if c["count"]}
+    if last:
+        for r in _within(rows, last, spark).groupBy("source_no", "key").agg(F.sum("size").alias("size")).collect():
             sizes[r["source_no"]].append((r["size"], r["key"]))
     for i, cut in cuts.items():
-        cut["chosen"] = []
+        if cut["low"] > begun[i]:
+            cut["taken"].append({"low": begun[i], "high": cut["low"], "most": cut["most"]})
         for size, key in sorted(sizes[i], reverse=True):
             if size <= cut["left"]:
                 cut["left"] -= size
@@ -176,6 +196,6 @@ def _step(cut: dict) -> int:
 
 
 def _within(rows: DataFrame, cuts: dict[int, dict], spark) -> DataFrame:
-    ranges = small_table(spark, [{"source_no": i, "block": c["block"], "low": c["low"], "high": c["high"], "step": _step(c)}
-                                 for i, c in cuts.items()], "source_no int, block long, low long, high long, step long")
-    return rows.join(F.broadcast(ranges), ["source_no", "block"]).where("key >= low and key < high")
+    ranges = small_table(spark, [{"source_no": i, "block": c["block"], "low": c["low"], "high": c["high"], "step": _step(c), "most": c["most"]}
+                                 for i, c in cuts.items()], "source_no int, block long, low long, high long, step long, most long")
+    return rows.join(F.broadcast(ranges), ["source_no", "block"]).where("key >= low and key < high and (most is null or size <= most)")

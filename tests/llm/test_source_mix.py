@@ -42,6 +42,18 @@ def test_taken_words_come_near_their_target(spark, documents, monkeypatch, cut):
     assert sum(mixed.values()) == sum(len(r.shards) for r in planned) and set(mixed) <= set(range(16))
 
 
+def test_long_documents_at_the_cut_are_made_up_for(documents):
+    """One source takes a part of a block of 2000 documents, in which long ones stand here and there."""
+    rng = random.Random(3)
+    rows = [(i, "w " * (20_000 if i % 100 == 0 else rng.randint(5, 40)), None, "b") for i in range(2000)]
+    rows += [(5000 + i, "w " * 1000, None, "a") for i in range(300)]
+    planned = mix_sources(documents(rows), word_count(), ["doc_id", "text"], shards=1, blocks_per_shard=1).collect()
+    for source in "ab":
+        taken = sum(len(r.text.split()) * len(r.shards) for r in planned if r.source == source)
+        target = next(r.target for r in planned if r.source == source)
+        assert abs(taken - target) <= (1000 if source == "a" else 40)
+
+
 def test_word_count(spark):
     texts = [None, "", " \n", "a", " a\tb   é ", "x" * 100_000, "a b " * 50_000]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(word_count()).collect()
