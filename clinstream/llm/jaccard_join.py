@@ -14,9 +14,9 @@ How the pairs are found:
 3. For each shared shingle, every node is compared with one central node.  This
    gathers large families of near copies without looking at all their pairs.
 4. The families are the groups of a token-group matrix.  A node that shares a
-   ranked shingle with a foreign group is held against the union of the group's
-   shingles.  Only if that overlap could reach the threshold is the group opened and
-   its members compared.
+   ranked shingle with a foreign group is held against the bit summaries of the group's
+   members.  If one of them could reach the threshold, the sets of the group are read.  Its
+   members are compared if the union of their shingles overlaps enough with the node's.
 
 A summary of 2048 bits per set rules most pairs out before any set is looked at.
 """
