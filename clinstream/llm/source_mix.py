@@ -91,7 +91,9 @@ def mixed_rows(planned: DataFrame, key: list[str]) -> DataFrame:
     """The mix itself: one row per copy taken, each shard's rows together and in random order."""
     columns = [c for c in planned.columns if c not in ("source_size", "target", "shards")]
     copies = planned.select(*columns, F.posexplode("shards").alias("copy", "shard"))
-    return (copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(*key, "copy", "shard")).select(*columns, "shard"))
+    place = ["shard", F.xxhash64(*key, "copy", "shard")]
+    # By range, a large shard spreads over several tasks, one after the other.
+    return copies.repartitionByRange(*place).sortWithinPartitions(*place).select(*columns, "shard")
 
 
 def _deal_blocks(rows: DataFrame, sizes: list[int], targets: list[float], blocks: list[int], shards: int, rng: np.random.Generator) -> list[dict]:

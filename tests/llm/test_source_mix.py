@@ -54,6 +54,19 @@ def test_long_documents_at_the_cut_are_made_up_for(documents):
         assert abs(taken - target) <= (1000 if source == "a" else 40)
 
 
+def test_a_shard_spreads_over_several_tasks(spark, documents):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        planned = mix_sources(documents([(i, "w " * 9, None, "a") for i in range(2000)]), word_count(), ["doc_id"], shards=2)
+        rows = mixed_rows(planned, ["doc_id"]).select("doc_id", "shard", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(r.doc_id for r in rows) == list(range(2000)) and [r.shard for r in rows] == sorted(r.shard for r in rows)
+    assert all(len({r.task for r in rows if r.shard == shard}) > 1 for shard in (0, 1))
+
+
 def test_word_count(spark):
     texts = [None, "", " \n", "a", " a\tb   é ", "x" * 100_000, "a b " * 50_000]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(word_count()).collect()
