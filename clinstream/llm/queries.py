@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstream.llm import (embedding_dedup, html_extract, jaccard_join, language_id, license_scan, packing, source_mix,
+from clinstream.llm import (embedding_dedup, html_extract, jaccard_join, language_id, license_scan, packing, source_audit, source_mix,
                             substring_dedup, url_filter, vector_search)
 from clinstream.llm.labelled_pages import labelled_pages
 from clinstream.llm.url_filter import Rule
@@ -84,3 +84,8 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth embedding, against all others."""
     return vector_search.search_top(table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each apart."""
+    return source_audit.audit_sources(table(spark, tables_dir, "documents"))
