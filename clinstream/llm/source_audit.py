@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,10 @@ from clinstream.llm.storage import stored
 #: Bytes to terms: A-Z become a-z, other ASCII characters than letters become spaces.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: (term, source) counts that a task holds before it writes them out, and bytes of text it splits at once.
-HELD_COUNTS, SPLIT_BYTES = 300_000, 1 << 20
+HELD_COUNTS, SPLIT_BYTES = 400_000, 1 << 20
 #: Size of a block of the term and source matrix.
 BLOCK_TERMS, BLOCK_SOURCES = 4096, 256
-_COUNTS = "lang string, source string, digest long, uses long, documents long, term string"
+_COUNTS = "lang string, source string, digest long, uses long, documents long, term string, named boolean"
 
 
 def audit_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5, scale: int = 1_000_000_000,
@@ -78,7 +79,10 @@ def _share(uses: Column, total: str, smoothing: int, scale: int) -> Column:
 
 
 def _term_counter(digest_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the terms of each (lang, source): one row per term and source, sorted by digest, without its text elsewhere."""
+    """Count the terms of each (lang, source): one row per term and source, sorted by digest.
+
+    ``named`` is true on at least one row of each term and language, so that its text can be read from few rows.
+    """
     def rows(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> pa.RecordBatch:
         terms = [term for uses, _ in held.values() for term in uses or [None]]
         columns = [[n for uses, _ in held.values() for n in uses.values() or [0]],
@@ -89,8 +93,10 @@ def _term_counter(digest_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         order = pa.array(np.argsort(digests, kind="stable"))
         text = pa.array(terms, pa.binary()).view(pa.string())
         digest = pa.array(digests, mask=np.array([t is None for t in terms]))
-        arrays = [*groups, digest, *(pa.array(c, pa.int64()) for c in columns), text]
-        return pa.RecordBatch.from_arrays([a.take(order) for a in arrays], names=["lang", "source", "digest", "uses", "documents", "term"])
+        arrays = [a.take(order) for a in [*groups, digest, *(pa.array(c, pa.int64()) for c in columns), text]]
+        before = [pc.not_equal(arrays[i][1:], arrays[i][:-1]) for i in (0, 5)]
+        named = pa.concat_arrays([pa.array([True]), pc.fill_null(pc.or_(*before), True)])
+        return pa.RecordBatch.from_arrays([*arrays, named], names=["lang", "source", "digest", "uses", "documents", "term", "named"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
@@ -136,9 +142,9 @@ def _kept_terms(counted: DataFrame, min_documents: int) -> tuple[DataFrame, Data
                 .where(F.col("documents") >= min_documents).drop("documents"))
 
     key = ["lang", "digest"]
-    kept = stored(frequent(counted.drop("term"), key), "kept-digests").withColumn("part", F.lit(0))
+    kept = stored(frequent(counted.drop("term", "named"), key), "kept-digests").withColumn("part", F.lit(0))
     marks = mark_keys(kept.where("once"), key)
-    texts = stored(with_mark(counted.select(*key, "term"), marks, key, "maybe_kept").where("maybe_kept")
+    texts = stored(with_mark(counted.where("named").select(*key, "term"), marks, key, "maybe_kept").where("maybe_kept")
                    .groupBy(*key).agg(F.min("term").alias("term"), F.max("term").alias("last_term")), "term-texts")
     clashes = texts.where("term <> last_term").select(key)
     names = texts.select(*key, F.lit(0).alias("part"), "term")
