@@ -223,10 +223,11 @@ def _sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     mask = np.uint64((1 << FILTER_BITS) - 1)
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(1 << FILTER_BITS, bool)
+        bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
         for batch in batches:
-            bits[batch["text_key"].to_numpy().view(np.uint64) & mask] = True
-        yield _pieces(np.packbits(bits))
+            slot = batch["text_key"].to_numpy().view(np.uint64) & mask
+            np.bitwise_or.at(bits, slot >> np.uint64(3), np.uint8(128) >> (slot & np.uint64(7)).astype(np.uint8))
+        yield _pieces(bits)
 
     def either(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": key, "data": [np.bitwise_or.reduce(

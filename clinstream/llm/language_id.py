@@ -141,4 +141,4 @@ def _predictor(model: LanguageModel) -> Callable:
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([predict(t, model) for t in texts], columns=["lang_pred", "score"])
-    return found
+    return found.asNondeterministic()  # else a filter on the result makes Spark predict twice

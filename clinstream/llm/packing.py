@@ -87,13 +87,14 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str, end_id: int, remembered_words: int) -> WordTokenizer:
+def _kept_tokenizer(path: str, end_id: int, remembered_words: int) -> WordTokenizer:
+    """The tokenizer that a worker keeps from task to task."""
     return WordTokenizer(path, end_id, remembered_words)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                    id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True,
-                   remembered_words: int = 1_200_000) -> DataFrame:
+                   remembered_words: int = 1_200_000, keep_words: bool = True) -> DataFrame:
     """Tokenize every whole text and place its pieces in sequences of ``capacity`` tokens.
 
     A document is its token ids and then ``end_id``; a null text is empty.  Only documents longer
@@ -106,6 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     ``tokenizer_file`` must exist on every worker.  Its tokenizer must treat words between
     white space on their own, as those with a word-splitting rule do.  A worker remembers the ids of
     ``remembered_words`` words, in about 200 bytes each; fewer save memory and take more time.
+    It keeps them for its next tasks, or with ``keep_words=False`` frees them when a task ends.
     """
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("ids_crc32", "long"), ("part", "integer"), ("nth", "long")):
@@ -113,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     if keep_ids:
         schema.add("ids", T.ArrayType(T.IntegerType()))
     pieces = stored(for_python(docs).select(id_col, text_col).mapInArrow(
-        _cutter(tokenizer_file, capacity, end_id, keep_ids, remembered_words), schema), "pieces")
+        _cutter(tokenizer_file, capacity, end_id, keep_ids, remembered_words, keep_words), schema), "pieces")
 
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("count"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,12 +131,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
             .select(id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids))
 
 
-def _cutter(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool, remembered_words: int) -> Callable:
+def _cutter(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool, remembered_words: int, keep_words: bool) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        tokenizer = (_kept_tokenizer if keep_words else WordTokenizer)(tokenizer_file, end_id, remembered_words)
         for batch in batches:
             rows, ids = [], []
-            for row, tokens in enumerate(_tokenizer(tokenizer_file, end_id, remembered_words).encode_all(batch.column(1).to_pylist())):
+            for row, tokens in enumerate(tokenizer.encode_all(batch.column(1).to_pylist())):
                 tokens = tokens.astype("<u4", copy=False)
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]

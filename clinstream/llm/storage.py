@@ -23,13 +23,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def for_python(texts: DataFrame) -> DataFrame:
-    """Hand a table of long texts to Python workers in batches of at most 1000 rows.
+    """Hand a table of long texts to Python workers in batches of at most 1000 rows and about 4 MB.
 
-    Spark's default of 10,000 rows can fill a worker's memory.  The setting stays for the session.
+    Spark's defaults of 10,000 rows and 64 MB can fill a worker's memory.  The settings stay for the session,
+    because Spark reads them when the table is computed.
     """
-    name, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", texts.sparkSession.conf
-    if not 0 < int(conf.get(name, "10000")) <= 1000:
-        conf.set(name, "1000")
+    conf = texts.sparkSession.conf
+    for name, most in (("maxRecordsPerBatch", 1000), ("maxBytesPerBatch", 4 << 20)):
+        name = f"spark.sql.execution.arrow.{name}"
+        now = conf.get(name).removesuffix("b")  # Spark gives sizes back as bytes, such as 4194304b
+        if not (now.isdigit() and 0 < int(now) <= most):
+            conf.set(name, str(most))
     return texts
 
 
