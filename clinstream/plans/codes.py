@@ -10,13 +10,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstream.operators import recommend, text, topics
+from clinstream.operators import classify, recommend, text, topics
+from clinstream.operators.best_codes import best_codes, term_weights
 from clinstream.plans import messages
 from clinstream.plans.catalog import table, table_path
 from clinstream.session import lasting_dir, new_run_dir
 from clinstream.sources import storage
 from clinstream.sources.codes import read_code_csv, write_prepared_codes
 from clinstream.sources.feed import stream_feed_table
+from clinstream.sources.note_index import NoteIndex
 from clinstream.streaming.recommend import VisitRecommender
 
 VISIT_KEY = ("source", "message_no", "seq")
@@ -138,6 +140,37 @@ def free_text_note_search(spark: SparkSession, tables_dir: str, query: str = DEF
     return text.free_text_search(messages.visit_reasons(spark, tables_dir), query)
 
 
+def build_note_search_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Add all landed files that a stored word index of the visit notes lacks; return the index.
+
+    Searches go through :meth:`clinstream.sources.note_index.NoteIndex.search` on the same folder.
+    """
+    index = NoteIndex(spark, index_dir or new_run_dir(spark, "note-index"))
+    index.add(messages.landed_files(spark, tables_dir))
+    return index.read()
+
+
+def _synonym_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary's distinct codes, classes and synonyms, with terms as if the synonyms were a note."""
+    codes = code_dictionary(spark, tables_dir).select(F.col("loinc_num").alias("code"), "class", "relatednames2").distinct()
+    notes = codes.withColumn("terms", text.note_terms(F.translate("relatednames2", "_", " ")))
+    return text.remove_stop_words(notes, table(spark, tables_dir, "stop_terms"))
+
+
+def best_codes_per_visit(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` dictionary codes that fit each visit's note best, ranked."""
+    found = best_codes(remove_stop_words(spark, tables_dir), list(VISIT_KEY), term_weights(_synonym_notes(spark, tables_dir)), k)
+    components = (code_dictionary(spark, tables_dir).groupBy(F.col("loinc_num").alias("code"))
+                  .agg(F.array_sort(F.collect_set("component")).alias("components")))
+    return found.join(components, "code").select(*VISIT_KEY, "rank", "code", "components", "score")
+
+
+def categorize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary class that fits each visit's note best, learned from the synonyms of all codes."""
+    model = classify.fit_classes(_synonym_notes(spark, tables_dir))
+    return classify.classify(remove_stop_words(spark, tables_dir), list(VISIT_KEY), *model)
+
+
 def visit_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit documents: the visit columns plus tokens of the stop-word-free terms."""
     visits = _visits_with_terms(spark, tables_dir)
