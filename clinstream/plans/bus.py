@@ -8,6 +8,8 @@ return the resulting table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from clinstream.streaming.ingest import FeedIngest
 
 #: Bus bytes that one micro-batch takes in, so that a backlog drains in several batches.
 BATCH_BYTES = 1 << 30
+#: Time at which an audit looks at the field events, unless it names another.
+AUDIT_TIME = datetime(2024, 8, 1, tzinfo=timezone.utc)
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,11 +212,11 @@ def field_value_profile(spark: SparkSession, tables_dir: str, lg_config_k: int =
 
 def run_feed_ingest(spark: SparkSession, stream: DataFrame, contacts: DataFrame | None,
                     preview_rows: int = 0, label: str = "ingest", patients: bool = True,
-                    field_events: bool = True, patient_key: str = "message_id") -> FeedIngest:
+                    field_events: bool = True, patient_key: str = "message_id", history: bool = False) -> FeedIngest:
     """Run a stream of bus records to its end into a fresh target folder."""
     root = new_run_dir(spark, label)
     target = FeedIngest(spark, f"{root}/tables", patients_enabled=patients,
-                        field_events_enabled=field_events, preview_rows=preview_rows, patient_key=patient_key)
+                        field_events_enabled=field_events, preview_rows=preview_rows, patient_key=patient_key, history=history)
     if contacts is not None:
         target.start_patients_from(contacts)
     target.run_to_end(stream, f"{root}/checkpoint")
@@ -250,6 +254,11 @@ def ingest_feed_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_from_tables(spark, tables_dir, patients=False).field_events.read()
 
 
+def field_events_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Stream the bus into the field-event table; return the table as it stood at ``as_of`` by arrival time."""
+    return _ingest_from_tables(spark, tables_dir, patients=False, history=True).field_events.as_of(as_of)
+
+
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus; return the rejects table (undecodable records with their reason)."""
     return _ingest_from_tables(spark, tables_dir, field_events=False).read_rejects()

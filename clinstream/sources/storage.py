@@ -81,8 +81,13 @@ def latest_version(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
     names = [n for n in list_names(spark, log_dir, directories=False) if n.isdigit()]
     if not names:
         return None
-    newest = max(names, key=int)
-    return int(newest), _read_small_file(spark, f"{log_dir.rstrip('/')}/{newest}")
+    newest = max(map(int, names))
+    return newest, read_version(spark, log_dir, newest)
+
+
+def read_version(spark: SparkSession, log_dir: str, version: int) -> str:
+    """The text of one committed version."""
+    return _read_small_file(spark, f"{log_dir.rstrip('/')}/{version:012d}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
