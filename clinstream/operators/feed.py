@@ -73,8 +73,10 @@ def document_date(c: Column) -> Column:
 
 
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Segments given as a string that holds an array are not an array.
+# Segments given as a string that holds an array are not an array; nested objects may have such a key too.
 _SEGMENTS_IN_STRING = r'"segments"\s*:\s*"'
+# A header value given as a number.  In quotes its text is kept as it is, such as 12.50.
+_NUMBER_IN_HEADER = r'("(?:id|name|address)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=\s*[,}])'
 
 # A segment or field key ``_id``/``Val`` followed by something other than a string.
 _NON_STRING_TEXT = r'"(_id|Val)"\s*:\s*[^"\s]'
@@ -120,12 +122,15 @@ def classify_records(feed: DataFrame) -> DataFrame:
     """
     text = F.expr("try_validate_utf8(cast(value as string))")
     # In brackets, text after the document or a second one shows: the array then has not one element.
-    documents = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), T.ArrayType(DOCUMENT_ENVELOPE), STRICT_JSON)
+    exact = F.when(F.col("_text").rlike(_NUMBER_IN_HEADER), F.regexp_replace("_text", _NUMBER_IN_HEADER, '$1"$2"')).otherwise(F.col("_text"))
+    documents = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), T.ArrayType(DOCUMENT_ENVELOPE), STRICT_JSON)
     staged = feed.select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         text.alias("_text")).withColumn("_documents", documents).withColumn("_env", F.get("_documents", F.lit(0)))
     raw_segments = F.col("_env.segments")
-    is_array = F.ltrim(raw_segments).startswith("[") & ~F.col("_text").rlike(_SEGMENTS_IN_STRING)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("_text"), "$.segments", "variant"))
+    is_array = F.ltrim(raw_segments).startswith("[") & F.when(
+        F.col("_text").rlike(_SEGMENTS_IN_STRING), F.coalesce(kind.startswith("ARRAY"), F.lit(False))).otherwise(True)
     staged = staged.withColumn("_typed", F.when(is_array, F.from_json(raw_segments, SEGMENTS, STRICT_JSON)))
     # Only documents whose raw text shows a non-string _id/Val take the
     # slower VARIANT pass that nulls those values.

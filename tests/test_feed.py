@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import reference_impl as ref
 from clinstream.operators import feed as feed_ops
@@ -185,3 +186,22 @@ def test_wrong_typed_values_become_null(spark):
     fields = {(r.offset, r.field_position): (r.field_id, r.field_value)
               for r in feed_ops.feed_fields(feed).collect()}
     assert fields == {(0, 1): ("X_1", None), (0, 2): ("X_2", "ok"), (1, 1): ("MSH_1", "|")}
+
+
+def test_keys_that_nested_objects_repeat_and_exact_numbers(spark):
+    """Made-up documents with a nested ``segments`` string and with numbers as header values."""
+    segment = '"segments": [{"_id": "MSH", "Val": "MSH|"}]'
+    cases = [
+        ('{"meta": {"segments": "3"}, "id": "a", %s}' % segment, ("a", None)),
+        ('{"id": 12.50, "name": 1e3, %s}' % segment, ("12.50", "1e3")),
+        ('{"id": -0.10 , "name": true, %s}' % segment, ("-0.10", "true")),
+        ('{"id": "said \\"id\\": 1.0}", "name": 7, %s}' % segment, ('said "id": 1.0}', "7")),
+        ('{"id": 012, %s}' % segment, None),
+        ('{"meta": {"segments": "x"}, "segments": "[{}]"}', None),
+    ]
+    rows = [(text.encode(), "t", 0, i) for i, (text, _) in enumerate(cases)]
+    records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint").withColumn("timestamp", F.current_timestamp())
+    classified = feed_ops.classify_records(records)
+    accepted = {r.offset: (r.message_id, r.patient_name) for r in feed_ops.accepted(classified).collect()}
+    assert accepted == {i: header for i, (_, header) in enumerate(cases) if header}
+    assert {r.offset for r in feed_ops.rejected(classified).collect()} == set(range(len(cases))) - accepted.keys()
