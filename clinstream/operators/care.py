@@ -93,11 +93,16 @@ def lab_results(observations: DataFrame, patient_segments: DataFrame, dictionary
                     F.when(numeric, trimmed.cast("double")).alias("numeric_value"), "units", "reference_range", "abnormal_flag"))
 
 
-def keyed_digest(text: Column, secret: bytes) -> Column:
-    """HMAC-SHA256 of a string in hexadecimal; NULL stays NULL."""
+def with_keyed_digest(rows: DataFrame, column: str, secret: bytes, name: str) -> DataFrame:
+    """Add ``name``, the HMAC-SHA256 of a string column in hexadecimal; NULL stays NULL.
+
+    The secret comes in as a table of one row.  As a literal it would stand in the query plan, which
+    Spark writes to its event log.
+    """
     key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)
+    pads = rows.sparkSession.createDataFrame([tuple(bytearray(b ^ pad for b in key) for pad in (0x36, 0x5C))], "_inner binary, _outer binary")
+    digest = F.sha2(F.concat("_outer", F.unhex(F.sha2(F.concat("_inner", F.col(column).cast("binary")), 256))), 256)
+    return rows.join(F.broadcast(pads)).withColumn(name, digest).drop("_inner", "_outer")
 
 
 def pseudonymized_segments(segments: DataFrame, secret: bytes) -> DataFrame:
@@ -108,5 +113,5 @@ def pseudonymized_segments(segments: DataFrame, secret: bytes) -> DataFrame:
     """
     kept = F.transform(hl7.elements(F.col("segment_value")), lambda part, n: F.when(n.isin(*SHARED_PID_ELEMENTS), part).otherwise(""))
     value = F.when(F.col("segment_id") == "PID", F.array_join(kept, "|")).otherwise(F.col("segment_value"))
-    return segments.select("source", "message_no", "seq", "message_id", "message_date", keyed_digest(F.col("mrn"), secret).alias("patient_key"),
-                           "segment_id", value.alias("segment_value"))
+    return (with_keyed_digest(segments, "mrn", secret, "patient_key")
+            .select("source", "message_no", "seq", "message_id", "message_date", "patient_key", "segment_id", value.alias("segment_value")))
