@@ -142,11 +142,13 @@ def convert_message_files(spark: SparkSession, tables_dir: str, out_dir: str | N
                           ) -> DataFrame:
     """Write one JSON document per message (one per line) to a folder; returns the documents.
 
-    A rerun into the same folder replaces its earlier output.
+    A rerun into the same folder replaces its earlier output.  The messages are converted once, into a
+    table with their keys; the folder and the result are read from it.
     """
-    docs = message_documents(spark, tables_dir)
-    out_dir = out_dir or new_run_dir(spark, "documents")
-    segment_store.write_documents(docs, out_dir)
+    docs, keyed_dir = message_documents(spark, tables_dir), new_run_dir(spark, "keyed-documents")
+    docs.write.parquet(keyed_dir)
+    docs = spark.read.schema(docs.schema).parquet(keyed_dir)
+    segment_store.write_documents(docs, out_dir or new_run_dir(spark, "documents"))
     return docs
 
 

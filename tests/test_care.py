@@ -4,6 +4,8 @@ import datetime as dt
 import hashlib
 import hmac
 import math
+import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -68,7 +70,9 @@ def test_lab_results_table(spark, tables_dir, lines):
         assert (r.message_id, r.message_date, r.mrn, r.code) == (message_id, day, mrn, code)
         assert r.components == sorted(c for c in components.get(code, ()) if code is not None and c is not None)
         assert [r.value_type, r.value, r.units, r.reference_range, r.abnormal_flag] == [element(line, n) for n in (2, 5, 6, 7, 8)]
-        assert r.numeric_value is None or r.numeric_value == float(r.value)
+        text = (r.value or "").strip(" \t\n\v\f\r")
+        numeric = r.value_type == "NM" and re.fullmatch(r"[-+]?[0-9]+([.][0-9]+)?", text)
+        assert r.numeric_value == (float(text) if numeric else None)
 
 
 def test_pseudonymized_copy(spark, tables_dir, lines):
@@ -82,6 +86,20 @@ def test_pseudonymized_copy(spark, tables_dir, lines):
     assert Counter(map(tuple, messages.pseudonymize_segment_table(spark, tables_dir, "made up").collect())) == expected
 
 
+def test_plan_does_not_show_the_secret(spark):
+    """Plans go to Spark's event log, so they must be the same for any secret."""
+    rows = spark.createDataFrame([("1",)], "mrn string")
+    plans = [re.sub(r"#\d+|ExistingRDD|\d+", "", care.with_keyed_digest(rows, "mrn", secret, "key")._jdf.queryExecution().toString())
+             for secret in (b"made up", b"another made up one")]
+    assert plans[0] == plans[1] and "_inner" in plans[0]
+
+
+def test_views_need_only_the_tables_that_the_query_names(spark, tables_dir, tmp_path):
+    for name in ("hl7_files", "code_dictionary"):
+        os.symlink(f"{tables_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    assert sql_over_views(spark, str(tmp_path)).count() == sql_over_views(spark, tables_dir).count()
+
+
 def test_deprecated_codes_in_use(spark, tables_dir, lines):
     old = {r[0] for r in table(spark, tables_dir, "code_dictionary").where("status = 'DEPRECATED'").select("loinc_num").collect()}
     seen = defaultdict(list)

@@ -143,6 +143,7 @@ def test_large_code_side_join_gives_same_matches(spark, small_tables, monkeypatc
     small = recommend.visit_code_matches(visits, codes)
     monkeypatch.setattr(recommend, "BROADCAST_CODES_LIMIT", 0)
     salted = recommend.visit_code_matches(visits, codes, buckets=7)
+    assert "_bucket" in salted._jdf.queryExecution().toString() and "_bucket" not in small._jdf.queryExecution().toString()
     assert small.exceptAll(salted).count() == 0 and salted.exceptAll(small).count() == 0
 
 
