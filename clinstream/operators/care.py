@@ -45,22 +45,38 @@ def _utc_minute(text: Column) -> Column:
     return F.when(real, F.timestamp_seconds(F.unix_date(hl7.yyyymmdd_date(head)).cast("long") * 86400 + hour * 3600 + minute * 60))
 
 
+#: An admission or a discharge; equal ones count once.
+STAY_EVENT = {"mrn": "string", "facility": "string", "at": "timestamp", "admission": "boolean"}
+
+
+def stay_events(messages: DataFrame, header: Column, patient: Column, event: Column) -> DataFrame:
+    """The admissions (ADT^A01) and discharges (ADT^A03) among messages, from their MSH, PID and EVN lines.
+
+    Messages without a record number or a real event time are left out.
+    """
+    parts = hl7.elements(header)
+    kind = F.split(hl7.element(parts, 8), hl7.COMPONENT_SEP, -1)
+    return (messages.select(hl7.pid_mrn(patient).alias("mrn"), _filled(parts, 3).alias("facility"),
+                            F.when(F.get(kind, F.lit(0)) == "ADT", F.get(kind, F.lit(1))).alias("event"),
+                            _utc_minute(hl7.element(hl7.elements(event), 2)).alias("at"))
+            .where("mrn is not null and at is not null and event in ('A01', 'A03')")
+            .select("mrn", "facility", "at", (F.col("event") == "A01").alias("admission")).distinct())
+
+
 def hospital_stays(texts: DataFrame) -> DataFrame:
-    """Every admission (ADT^A01) with the discharge (ADT^A03) that ends it, if any.
+    """Every admission of the messages with the discharge that ends it, if any."""
+    lines = hl7.segment_lines(F.col("message"))
+    return stays(stay_events(texts.where(F.col("message").startswith("MSH")), F.get(lines, F.lit(0)),
+                             hl7.first_segment(lines, "PID"), hl7.first_segment(lines, "EVN")))
+
+
+def stays(events: DataFrame) -> DataFrame:
+    """Every admission with the discharge that ends it, if any.
 
     Events are in time order per record number and facility, a discharge before an admission
     of the same minute.  A stay then ends exactly when the next event is a discharge.  The next event is
     found by a join on positions, so a patient with very many events is spread over several tasks.
     """
-    lines = hl7.segment_lines(F.col("message"))
-    header = hl7.elements(F.get(lines, F.lit(0)))
-    kind = F.split(hl7.element(header, 8), hl7.COMPONENT_SEP, -1)
-    events = (texts.where(F.col("message").startswith("MSH"))
-              .select(hl7.pid_mrn(hl7.first_segment(lines, "PID")).alias("mrn"), _filled(header, 3).alias("facility"),
-                      F.when(F.get(kind, F.lit(0)) == "ADT", F.get(kind, F.lit(1))).alias("event"),
-                      _utc_minute(hl7.element(hl7.elements(hl7.first_segment(lines, "EVN")), 2)).alias("at"))
-              .where("mrn is not null and at is not null and event in ('A01', 'A03')")
-              .select("mrn", "facility", "at", (F.col("event") == "A01").alias("admission")).distinct())
     ordered = positions(events, ["mrn", "facility"], ["at", "admission"], out="step")
     admitted = ordered.where("admission").select("mrn", "facility", F.col("at").alias("admitted_at"), "step")
     ends = ordered.where("not admission").select(F.col("mrn").alias("end_mrn"), F.col("facility").alias("end_facility"),

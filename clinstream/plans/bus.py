@@ -23,6 +23,7 @@ from clinstream.sources.feed import stream_feed_table
 from clinstream.streaming import alerts
 from clinstream.streaming.files import run_to_end
 from clinstream.streaming.ingest import FeedIngest
+from clinstream.streaming.stays import StayBoard
 
 
 #: Bus bytes that one micro-batch takes in, so that a backlog drains in several batches.
@@ -249,6 +250,13 @@ def stream_abnormal_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{root}/alerts")
 
 
+def stream_hospital_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the bus into a table of admissions and discharges; return the stays they make up."""
+    board = StayBoard(spark, new_run_dir(spark, "hospital-stays"))
+    run_to_end(board.start(stream_feed_table(spark, tables_dir, max_bytes_per_trigger=BATCH_BYTES), available_now=True))
+    return board.read()
+
+
 def ingest_feed_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the bus into the field-event table; return the table."""
     return _ingest_from_tables(spark, tables_dir, patients=False).field_events.read()

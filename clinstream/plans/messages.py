@@ -12,7 +12,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinstream.operators import care, patients, profiles, structure, tables
+from clinstream.operators import care, patients, profiles, sequences, structure, tables
 from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
 from clinstream.sources import segments as segment_store
@@ -252,6 +252,11 @@ def hospital_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return care.hospital_stays(messages(spark, tables_dir))
 
 
+def common_care_sequences(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
+    """Courses of care, as message types on successive dates, that at least ``share`` of the patients have."""
+    return sequences.common_sequences(sequences.care_events(messages(spark, tables_dir)), share)
+
+
 def build_lab_results_table(spark: SparkSession, tables_dir: str, segments_dir: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Store structured lab results made from the stored segment table, and read them back.
