@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstream.llm.components import connected_components
-from clinstream.llm.storage import for_python, stored
+from clinstream.llm.storage import for_python, own_name, stored
 from clinstream.llm.words import mixed, shingle_set
 
 #: Slots of the count table (4 MB in all) and of the filter that picks texts to read again (8 MB).
@@ -68,10 +68,11 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     found = _components(docs, id_col, text_col, shingle_words, percent)
     stays = F.col("first").isNull() | (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")))
     kept = found.where(stays).select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key"), (F.col("n") == 0).alias("kept_all")).distinct()
-    again = Window.partitionBy("kept_id", "kept_key").orderBy("kept_all")
-    return (docs.withColumn("near_copy_key", F.xxhash64(text_col))
-            .join(kept, (F.col("near_copy_key") == F.col("kept_key")) & F.col(id_col).eqNullSafe(F.col("kept_id")))
-            .withColumn("near_copy_no", F.row_number().over(again)).where("kept_all or near_copy_no = 1").select(docs.columns))
+    key, copy, kept_id, kept_key, kept_all = (own_name(docs, name) for name in ("near_copy_key", "near_copy_no", *kept.columns))
+    again = Window.partitionBy(kept_id, kept_key).orderBy(kept_all)
+    return (docs.withColumn(key, F.xxhash64(text_col))
+            .join(kept.toDF(kept_id, kept_key, kept_all), (F.col(key) == F.col(kept_key)) & F.col(id_col).eqNullSafe(F.col(kept_id)))
+            .withColumn(copy, F.row_number().over(again)).where(F.col(kept_all) | (F.col(copy) == 1)).select(docs.columns))
 
 
 def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:

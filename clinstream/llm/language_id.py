@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinstream.llm.storage import for_python, small_table, stored
+from clinstream.llm.storage import for_python, own_name, small_table, stored
 
 #: Languages that are easily confused; any other language is in the family "other".
 FAMILIES = {
@@ -131,9 +131,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     A text that is null or has no letter is ``und`` with score 0.  All rows and other
     columns stay; columns of these two names are replaced.
     """
-    return (for_python(docs).withColumn("language_found", _predictor(model)(F.col(text_col)))
-            .withColumns({"lang_pred": F.col("language_found.lang_pred"), "score": F.col("language_found.score")})
-            .drop("language_found"))
+    found = own_name(docs, "language_found")
+    return (for_python(docs).withColumn(found, _predictor(model)(F.col(text_col)))
+            .withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found))
 
 
 def _predictor(model: LanguageModel) -> Callable:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinstream.llm.license_texts import SENTENCES
-from clinstream.llm.storage import for_python
+from clinstream.llm.storage import for_python, own_name
 
 #: Phrases whose every place counts, and their labels.
 NOTICES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -151,5 +151,6 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A null text counts as empty: no words, empty lists and a score of 0.  All rows and other
     columns stay; columns of these five names are replaced.
     """
-    return for_python(docs).withColumn("license_scan", _scan_texts(F.col(text_col))).withColumns(
-        {name: F.col(f"license_scan.{name}") for name in RESULT.names}).drop("license_scan")
+    found = own_name(docs, "license_scan")
+    return for_python(docs).withColumn(found, _scan_texts(F.col(text_col))).withColumns(
+        {name: F.col(found)[name] for name in RESULT.names}).drop(found)

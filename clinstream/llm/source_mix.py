@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinstream.llm.storage import small_table, stored
+from clinstream.llm.storage import own_name, small_table, stored
 from clinstream.llm.words import WORD_PATTERN
 
 #: Documents that a block holds at least, if its source has as many.
@@ -77,14 +77,18 @@ def mix_sources(docs: DataFrame, size: Column, key: list[str], source_col: str =
             .select("source_no", (F.col("key") % F.col("blocks")).alias("block"), "key", "size"))
     deal = _deal_blocks(rows, sizes, targets, blocks, shards, np.random.default_rng(seed))
     dealt = small_table(spark, deal, "source_no int, block long, dealt array<int>, taken array<struct<low: long, high: long, most: long>>, chosen array<long>")
-    in_taken = F.exists("taken", lambda t: (F.col("mix_key") >= t["low"]) & (F.col("mix_key") < t["high"]) & (t["most"].isNull() | (size <= t["most"])))
-    in_last = F.col("taken").isNull() | in_taken | F.array_contains("chosen", F.col("mix_key"))
-    return (docs.withColumn("mix_key", hashed).drop("source_size", "target", "shards")
-            .join(F.broadcast(sources), F.col(source_col).eqNullSafe(F.col("mix_source")))
-            .withColumn("block", F.col("mix_key") % F.col("blocks"))
-            .join(F.broadcast(dealt), ["source_no", "block"])
-            .withColumn("shards", F.when(in_last, F.col("dealt")).otherwise(F.slice("dealt", F.lit(1), F.size("dealt") - 1)))
-            .select(*[c for c in docs.columns if c not in ("source_size", "target", "shards")], "source_size", "target", "shards"))
+    own = {name: own_name(docs, name) for name in {"mix_key", *sources.columns, *dealt.columns}}
+    mine = lambda table: F.broadcast(table.toDF(*(own[c] for c in table.columns)))
+    key_of, taken, copies = (F.col(own[name]) for name in ("mix_key", "taken", "dealt"))
+    in_taken = F.exists(taken, lambda t: (key_of >= t["low"]) & (key_of < t["high"]) & (t["most"].isNull() | (size <= t["most"])))
+    in_last = taken.isNull() | in_taken | F.array_contains(own["chosen"], key_of)
+    return (docs.withColumn(own["mix_key"], hashed)
+            .join(mine(sources), F.col(source_col).eqNullSafe(F.col(own["mix_source"])))
+            .withColumn(own["block"], key_of % F.col(own["blocks"]))
+            .join(mine(dealt), [own["source_no"], own["block"]])
+            .select(*[c for c in docs.columns if c not in ("source_size", "target", "shards")],
+                    *[F.col(own[c]).alias(c) for c in ("source_size", "target")],
+                    F.when(in_last, copies).otherwise(F.slice(copies, F.lit(1), F.size(copies) - 1)).alias("shards")))
 
 
 def mixed_rows(planned: DataFrame, key: list[str]) -> DataFrame:

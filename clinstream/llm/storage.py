@@ -22,6 +22,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def own_name(docs: DataFrame, name: str) -> str:
+    """A name for a helper column beside the columns of ``docs``: longer than all of theirs, so it clashes with none."""
+    return name.ljust(max(map(len, docs.columns), default=0) + 1, "_")
+
+
 def for_python(texts: DataFrame) -> DataFrame:
     """Hand a table of long texts to Python workers in batches of at most 1000 rows and about 4 MB.
 

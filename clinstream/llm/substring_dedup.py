@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinstream.llm.storage import for_python, stored
+from clinstream.llm.storage import for_python, own_name, stored
 from clinstream.llm.words import run_hashes, word_bounds, word_hashes
 
 #: A chunk ends where the low bits of the gear hash are below a limit: after three words in eight.
@@ -91,9 +91,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .where("holders > 1").select("digest", F.expr(f"cast(pmod(first, {TIES}BD) as long)").alias("first")))
     repeated = stored(held.select("doc", "at", "digest").join(firsts, "digest").where(f"pmod(doc, {TIES}) <> first").groupBy("doc")
                       .agg(F.collect_set("at").alias("repeated")), "repeats")
-    return (docs.withColumn("repeat_doc", doc).join(repeated.withColumnRenamed("doc", "repeat_doc"), "repeat_doc", "left")
-            .withColumn("repeat_cut", _cutter(least_words)(F.col(text_col), "repeated"))
-            .withColumns({text_col: F.col("repeat_cut.text"), "removed_words": F.col("repeat_cut.removed_words")})
+    of_doc, places, cut = (own_name(docs, name) for name in ("repeat_doc", "repeated", "repeat_cut"))
+    return (docs.withColumn(of_doc, doc).join(repeated.toDF(of_doc, places), of_doc, "left")
+            .withColumn(cut, _cutter(least_words)(F.col(text_col), places))
+            .withColumns({text_col: F.col(cut)["text"], "removed_words": F.col(cut)["removed_words"]})
             .select(*[c for c in docs.columns if c != "removed_words"], "removed_words"))
 
 
