@@ -35,7 +35,11 @@ SEGMENT_TABLE_COLUMNS = ["source", "message_no", "message_id", "message_date", "
                          "field_count", "valued_count"]
 
 
-def _strip(line: Column) -> Column:
+#: Shorter chunks of a file are no messages.
+LEAST_MESSAGE_LENGTH = 4
+
+
+def strip_padding(line: Column) -> Column:
     return F.regexp_replace(line, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
@@ -47,9 +51,9 @@ def message_chunks(content: Column) -> Column:
     line beginning with ``MSH``; chunks under 4 characters are dropped.
     """
     lines = F.split(hl7.normalize_line_ends(content), hl7.SEGMENT_SEP, -1)
-    kept = F.filter(F.transform(lines, _strip), lambda l: F.length(l) > 0)
+    kept = F.filter(F.transform(lines, strip_padding), lambda l: F.length(l) > 0)
     chunks = F.split(F.array_join(kept, hl7.SEGMENT_SEP), r"\r(?=MSH)", -1)
-    return F.filter(chunks, lambda c: F.length(c) >= 4)
+    return F.filter(chunks, lambda c: F.length(c) >= LEAST_MESSAGE_LENGTH)
 
 
 def split_messages(files: DataFrame, source: str = "source", content: str = "content") -> DataFrame:

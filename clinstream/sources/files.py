@@ -7,8 +7,8 @@ Two ways in:
 * a folder of raw message files, read whole with ``wholetext`` so that each
   file becomes one row and ``source`` is the file path.
 
-Whole-file rows suit many small files.  Very large feeds should arrive as
-one message per row (Parquet or the message bus) instead.
+Whole-file rows suit many small files.  :func:`scan_file_lines` reads very large files,
+several tasks to a file; :func:`clinstream.operators.large_files.split_file_lines` makes messages of them.
 """
 
 from __future__ import annotations
@@ -39,6 +39,16 @@ def scan_message_files(spark: SparkSession, path: str, recursive: bool = True) -
                     F.col("value").alias("content")))
 
 
+def scan_file_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """The lines of message files in order: source (path), block (where the task's part begins) and line.
+
+    A file is cut into blocks of ``spark.sql.files.maxPartitionBytes``; lines end with CR, LF or both.
+    """
+    return (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+            .select(F.col("_metadata.file_path").alias("source"), F.col("_metadata.file_block_start").alias("block"),
+                    F.col("value").alias("line")))
+
+
 def stream_message_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                          ) -> DataFrame:
     """Raw message files picked up as they land in a folder (streaming)."""
