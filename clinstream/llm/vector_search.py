@@ -4,6 +4,7 @@ A ball of vectors with centre c and radius r holds no inner product with a query
 q.c + |q| r.  Balls are visited from the highest bound down, and a search ends when the
 next bound is below the current k-th score.  Every query first searches the shard it lies in.
 The k-th score found there goes with it to all other shards, which then need to look at few balls.
+A shard builds its tree once and answers the queries of all others one batch after the other.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,29 +46,41 @@ class BallTree:
             self.balls[at] = (center, radius, None, left, right)
         return at
 
-    def search(self, query: np.ndarray, k: int, least: float, ids: np.ndarray, skip: int = -1) -> list[tuple[float, int, int]]:
-        """The best ``k`` of (-score, id, row) with a score of at least ``least``; row ``skip`` takes no part."""
-        norm, best = float(np.linalg.norm(query)), []
-        slack = 1e-9 * (1 + norm * float(np.abs(self.balls[0][0]).sum() + self.balls[0][1]))
-        waiting = [(-np.inf, 0)]
+    def search(self, queries: np.ndarray, k: int, least: np.ndarray, ids: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the best ``k`` rows for each query, best first; unused places score -inf.
+
+        Only scores of at least ``least`` count, and row ``own`` takes no part.  All queries walk down the
+        tree together, and each leaves it at balls that cannot hold one of its best rows.
+        """
+        norms, least = np.linalg.norm(queries, axis=1), np.array(least, float)
+        slack = 1e-9 * (1 + norms * float(np.abs(self.balls[0][0]).sum() + self.balls[0][1]))
+        scores, found = np.full((len(queries), k), -np.inf), np.full((len(queries), k), NO_ID)
+        everyone = np.arange(len(queries))
+        waiting = [(-np.inf, 0, everyone, np.full(len(queries), np.inf))]
         while waiting:
-            bound, at = heappop(waiting)
-            if -bound < least:
-                break
-            center, _, rows, *children = self.balls[at]
+            _, at, asking, bounds = heappop(waiting)
+            asking = asking[bounds >= least[asking]]
+            if not len(asking):
+                continue
+            _, _, rows, *children = self.balls[at]
             if rows is None:
                 for child in children:
                     center, radius, *_ = self.balls[child]
-                    heappush(waiting, (-(float(query @ center) + norm * radius + slack), child))
+                    bounds = queries[asking] @ center + norms[asking] * radius + slack[asking]
+                    heappush(waiting, (-float(bounds.max()), child, asking, bounds))
                 continue
-            scores = self.vectors[rows] @ query
-            for i in np.flatnonzero(scores >= least):
-                if rows[i] != skip:
-                    best.append((-scores[i], ids[rows[i]], rows[i]))
-            best = sorted(best)[:k]
-            if len(best) == k:
-                least = max(least, -best[-1][0])
-        return best
+            new = queries[asking] @ self.vectors[rows].T
+            if own is not None:
+                new[rows == own[asking, None]] = -np.inf
+            new[new < least[asking, None]] = -np.inf
+            better = np.isfinite(new).any(axis=1)
+            asking, new = asking[better], new[better]
+            all_scores = np.hstack([scores[asking], new])
+            all_ids = np.hstack([found[asking], np.broadcast_to(ids[rows], new.shape)])
+            order = np.lexsort((all_ids, -all_scores), axis=-1)[:, :k]
+            scores[asking], found[asking] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_ids, order, 1)
+            least[asking] = np.maximum(least[asking], scores[asking, -1])
+        return scores, found
 
 
 def search_top(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256.0,
@@ -90,10 +104,12 @@ def search_top(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256
                                result + ", tile long, dim int, vector binary, least double"), "home")
     queries = (home.where("vector is not null").groupBy("tile", "dim")
                .agg(F.collect_list(F.struct("query", "query_id", "vector", "least")).alias("queries")))
-    content = shards.select(F.col("tile").alias("other"), "n", "ids", "weights", "vectors")
+    content = shards.select(F.col("tile").alias("other"), F.lit(-1).cast("long").alias("tile"), "n", "ids", "weights", "vectors", F.lit(None).cast(queries.schema["queries"].dataType).alias("queries"))
     others = F.broadcast(shards.select(F.col("tile").alias("other"), "dim"))  # two numbers per SHARD_SIZE vectors
-    away = (queries.join(others, "dim").where("tile <> other").join(content, "other")
-            .mapInPandas(per_row(_search_away(k), columns), result))
+    nothing = [F.lit(None).cast("binary").alias(c) for c in ("ids", "weights", "vectors")]
+    sent = queries.join(others, "dim").where("tile <> other").select("other", "tile", F.lit(0).alias("n"), *nothing, "queries")
+    # Each shard's vectors come first, then the queries for it.
+    away = content.union(sent).repartition("other").sortWithinPartitions("other", "tile").mapInPandas(_search_away(k, columns), result)
     found = home.where("vector is null").select(*columns).union(away)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -103,22 +119,28 @@ def search_top(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256
 def _search_home(k: int) -> Callable:
     def search(row: dict) -> Iterator[tuple]:
         ids, is_query, vectors = unpack(row)
-        tree = BallTree(vectors)
-        for i in np.flatnonzero(is_query):
-            best = tree.search(vectors[i], k, -np.inf, ids, skip=i)
-            least = -best[-1][0] if len(best) == k else -np.inf
+        asking = np.flatnonzero(is_query)
+        if not len(asking):
+            return
+        scores, found = BallTree(vectors).search(vectors[asking], k, np.full(len(asking), -np.inf), ids, own=asking)
+        for i, best, neighbours in zip(asking, scores, found):
             query = (row["tile"] << 13) + int(i)
-            for score, found, _ in best:
-                yield query, int(ids[i]), int(found), int(-score), row["tile"], vectors.shape[1], None, 0.0
-            yield query, int(ids[i]), 0, 0, row["tile"], vectors.shape[1], vectors[i].tobytes(), least
+            for at in np.flatnonzero(np.isfinite(best)):
+                yield query, int(ids[i]), int(neighbours[at]), int(best[at]), row["tile"], vectors.shape[1], None, 0.0
+            yield query, int(ids[i]), 0, 0, row["tile"], vectors.shape[1], vectors[i].tobytes(), float(best[-1])
     return search
 
 
-def _search_away(k: int) -> Callable:
-    def search(row: dict) -> Iterator[tuple]:
-        ids, _, vectors = unpack(row)
-        tree = BallTree(vectors)
-        for query in row["queries"]:
-            for score, found, _ in tree.search(np.frombuffer(query["vector"]), k, query["least"], ids):
-                yield query["query"], query["query_id"], int(found), int(-score)
+def _search_away(k: int, columns: list[str]) -> Callable:
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                if row["queries"] is None:
+                    ids, _, vectors = unpack(row)
+                    tree = BallTree(vectors)
+                    continue
+                asked = pd.DataFrame(list(row["queries"]))
+                scores, found = tree.search(np.stack([np.frombuffer(v) for v in asked["vector"]]), k, asked["least"].to_numpy(), ids)
+                who, at = np.nonzero(np.isfinite(scores))
+                yield pd.DataFrame(dict(zip(columns, (asked["query"].to_numpy()[who], asked["query_id"].to_numpy()[who], found[who, at], scores[who, at].astype(np.int64)))))
     return search
