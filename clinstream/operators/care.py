@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinstream.functions import hl7
+from clinstream.functions.time import utc_date
 from clinstream.operators.profiles import NUMERIC_PATTERN
 from clinstream.operators.sequence import positions
 
@@ -86,6 +87,33 @@ def stays(events: DataFrame) -> DataFrame:
     return admitted.join(ends, same, "left").select("mrn", "facility", "admitted_at", "discharged_at", minutes.cast("long").alias("stay_minutes"))
 
 
+def outcomes_by_disease(problems: DataFrame, observations: DataFrame, hospital_stays: DataFrame) -> DataFrame:
+    """Per diagnosed disease: its patients' lab results before and from its onset, and the stays that followed.
+
+    A disease is a diagnosis up to its first ``.`` or ``^``; a patient has it from the first dated diagnosis.
+    A result is abnormal if its flag (OBX-8) is filled and not ``N``.  Results and stays are summed by patient
+    and day before they meet the diseases, so a patient with very many of them adds few rows.
+    """
+    onsets = (problems.where("kind = 'diagnosis' and first_date is not null")
+              .select("mrn", F.regexp_extract("problem", "^[^.^]*", 0).alias("disease"), "first_date")
+              .where("disease <> ''").groupBy("mrn", "disease").agg(F.min("first_date").alias("onset")))
+    abnormal = F.coalesce(_filled(hl7.elements(F.col("segment_value")), 8) != "N", F.lit(False)).cast("long")
+    none = F.lit(0).cast("long")
+    results = observations.where("message_date is not null").select(
+        "mrn", F.col("message_date").alias("day"), F.lit(1).alias("results"), abnormal.alias("abnormal"), none.alias("stays"), none.alias("ended"), none.alias("minutes"))
+    followed = hospital_stays.select("mrn", utc_date(F.col("admitted_at")), none, none, F.lit(1), F.col("stay_minutes").isNotNull().cast("long"), F.coalesce("stay_minutes", none))
+    counts = ["results", "abnormal", "stays", "ended", "minutes"]
+    days = results.union(followed).where("mrn is not null").groupBy("mrn", "day").agg(*[F.sum(c).alias(c) for c in counts])
+    later = F.col("day") >= F.col("onset")
+    total = lambda column, when: F.coalesce(F.sum(F.when(when, F.col(column))), none)
+    patients = onsets.groupBy("disease").agg(F.count("*").alias("n_patients"))
+    sums = onsets.join(days, "mrn").groupBy("disease").agg(
+        total("results", ~later).alias("results_before"), total("abnormal", ~later).alias("abnormal_before"),
+        total("results", later).alias("results_after"), total("abnormal", later).alias("abnormal_after"),
+        total("stays", later).alias("n_stays"), F.try_divide(total("minutes", later), total("ended", later)).alias("mean_stay_minutes"))
+    return patients.join(sums, "disease", "left").na.fill(0, [c for c in sums.columns if c not in ("disease", "mean_stay_minutes")])
+
+
 def lab_results(observations: DataFrame, patient_segments: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One structured row per OBX segment, with its patient and what the dictionary says is measured.
 

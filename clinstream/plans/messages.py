@@ -252,6 +252,12 @@ def hospital_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return care.hospital_stays(messages(spark, tables_dir))
 
 
+def outcomes_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per diagnosed disease: lab results before and after its onset, and the hospital stays that followed."""
+    return care.outcomes_by_disease(patient_problem_list(spark, tables_dir), observation_segments(spark, tables_dir),
+                                    hospital_stays(spark, tables_dir))
+
+
 def common_care_sequences(spark: SparkSession, tables_dir: str, share: float = 0.1) -> DataFrame:
     """Courses of care, as message types on successive dates, that at least ``share`` of the patients have."""
     return sequences.common_sequences(sequences.care_events(messages(spark, tables_dir)), share)

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import reference_impl as ref
 from clinstream.operators import care
@@ -57,6 +58,31 @@ def test_patient_problem_list(spark, tables_dir, lines):
     assert Counter(map(tuple, messages.patient_problem_list(spark, tables_dir).collect())) == Counter(expected)
 
 
+def test_outcomes_by_disease(spark, tables_dir, lines):
+    onset = {}
+    for *_, day, mrn, name, line in lines:
+        disease = re.split("[.^]", element(line, 3) or "")[0]
+        if name == "DG1" and mrn and day and disease:
+            onset[disease, mrn] = min(day, onset.get((disease, mrn), day))
+    results, stays = defaultdict(list), defaultdict(list)
+    for *_, day, mrn, name, line in lines:
+        if name == "OBX" and day:
+            results[mrn].append((day, element(line, 8) not in (None, "N")))
+    for r in messages.hospital_stays(spark, tables_dir).select("mrn", F.unix_seconds("admitted_at").alias("at"), "stay_minutes").collect():
+        stays[r.mrn].append((dt.datetime.fromtimestamp(r["at"], dt.timezone.utc).date(), r.stay_minutes))
+    expected = {}
+    for disease in {d for d, _ in onset}:
+        begun = {m: day for (d, m), day in onset.items() if d == disease}
+        seen = [(day >= begun[m], bad) for m in begun for day, bad in results[m]]
+        after = [minutes for m in begun for day, minutes in stays[m] if day >= begun[m]]
+        ended = [m for m in after if m is not None]
+        expected[disease] = (len(begun), seen.count((False, True)) + seen.count((False, False)), seen.count((False, True)),
+                             seen.count((True, True)) + seen.count((True, False)), seen.count((True, True)), len(after),
+                             pytest.approx(sum(ended) / len(ended)) if ended else None)
+    got = {r[0]: tuple(r[1:]) for r in messages.outcomes_by_disease(spark, tables_dir).collect()}
+    assert got == expected and got
+
+
 def test_lab_results_table(spark, tables_dir, lines):
     components = defaultdict(set)
     for code, component in table(spark, tables_dir, "code_dictionary").select("loinc_num", "component").collect():
