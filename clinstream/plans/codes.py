@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstream.operators import classify, recommend, text, topics
+from clinstream.operators import classify, phrases, recommend, text, topics
 from clinstream.operators.best_codes import best_codes, term_weights
 from clinstream.plans import messages
 from clinstream.plans.catalog import table, table_path
@@ -171,6 +171,17 @@ def categorize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.classify(remove_stop_words(spark, tables_dir), list(VISIT_KEY), *model)
 
 
+def annotate_visit_notes(spark: SparkSession, tables_dir: str, phrases_dir: str | None = None) -> DataFrame:
+    """Every dictionary synonym that a visit's note mentions, so that coders need not read it whole.
+
+    The synonyms are stored with their codes, sorted, to look up the codes of a mention.
+    """
+    phrases_dir = phrases_dir or new_run_dir(spark, "synonym-phrases")
+    known = phrases.synonym_phrases(code_dictionary(spark, tables_dir), table(spark, tables_dir, "stop_terms"))
+    known.orderBy("phrase", "code").write.mode("overwrite").parquet(phrases_dir)
+    return phrases.annotate_notes(clean_note_terms(spark, tables_dir), spark.read.schema(known.schema).parquet(phrases_dir))
+
+
 def visit_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit documents: the visit columns plus tokens of the stop-word-free terms."""
     visits = _visits_with_terms(spark, tables_dir)

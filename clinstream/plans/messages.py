@@ -12,7 +12,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinstream.operators import care, patients, profiles, sequences, structure, tables
+from clinstream.operators import care, patients, phrases, profiles, sequences, structure, tables
 from clinstream.plans.catalog import spread, table
 from clinstream.session import new_run_dir
 from clinstream.sources import segments as segment_store
@@ -252,6 +252,17 @@ def hospital_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return care.hospital_stays(messages(spark, tables_dir))
 
 
+def uncoded_diagnoses(spark: SparkSession, tables_dir: str, conditions_dir: str | None = None) -> DataFrame:
+    """Conditions that a patient's notes mention but no diagnosis codes, so that they get documented and billed.
+
+    The coded conditions of all patients are stored first, because three steps need them.
+    """
+    conditions_dir = conditions_dir or new_run_dir(spark, "coded-conditions")
+    coded = phrases.coded_conditions(structure.named_segments(messages(spark, tables_dir), ("DG1",)))
+    coded.write.mode("overwrite").parquet(conditions_dir)
+    return phrases.uncoded_diagnoses(observation_segments(spark, tables_dir), spark.read.schema(coded.schema).parquet(conditions_dir))
+
+
 def outcomes_by_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per diagnosed disease: lab results before and after its onset, and the hospital stays that followed."""
     return care.outcomes_by_disease(patient_problem_list(spark, tables_dir), observation_segments(spark, tables_dir),
