@@ -18,8 +18,10 @@ from clinstream.functions.time import utc_date, utc_hour
 from clinstream.operators import feed as feed_ops
 from clinstream.operators import tables
 from clinstream.plans.catalog import spread, table
+from clinstream.plans.messages import landed_files
 from clinstream.session import new_run_dir
 from clinstream.sources.feed import stream_feed_table
+from clinstream.sources.message_archive import MessageArchive, feed_arrivals, file_arrivals
 from clinstream.streaming import alerts
 from clinstream.streaming.files import run_to_end
 from clinstream.streaming.ingest import FeedIngest
@@ -69,6 +71,14 @@ def distinct_field_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                              distinct=False))
 
 
+def build_message_archive(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Add every message of the landed files and the bus to a stored archive that holds each once; return it."""
+    archive = MessageArchive(spark, archive_dir or new_run_dir(spark, "message-archive"))
+    archive.add(file_arrivals(spread(landed_files(spark, tables_dir))))
+    archive.add(feed_arrivals(feed(spark, tables_dir)))
+    return archive.read()
+
+
 def segment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct segment events of the bus."""
     return tables.segment_events(feed_ops.feed_segments(feed(spark, tables_dir), distinct=False))
