@@ -89,3 +89,14 @@ def test_each_sentence_is_found_by_its_own_rule():
         found = re.sub(r"\.\.\.\d+", "and so on", text)
         assert {d[2] for d in detections(f"so {found}, etc.".encode())} == {label}, text
         assert keyword in text.split()
+
+
+NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by the
+Free Software Foundation, either version 3 of the License, or (at your option) any later version. You should have received a copy of the
+{0} along with this program."""
+
+
+@pytest.mark.parametrize("name, labels", [("GNU General Public License", ["gpl-3.0", "gpl"]), ("GNU Lesser General Public License", ["lgpl", "lgpl"]),
+                                          ("GNU Affero General Public License", ["agpl", "agpl"])])
+def test_file_notices(name, labels):
+    assert [d[2] for d in detections(NOTICE.format(name).lower().encode())] == labels
