@@ -53,25 +53,25 @@ def longest_mentions(places: DataFrame) -> DataFrame:
     Reading goes on behind a mention, so mentions never overlap.  Places that overlap nothing before
     them start a new stretch, and only the places of one stretch are gathered.
     """
-    longest = places.groupBy("note_key", "position").agg(F.max(F.struct("n_terms", "phrase")).alias("best")).select("note_key", "position", "best.*")
     reading = Window.partitionBy("note_key").orderBy("position")
-    reached = F.max(F.col("position") + F.col("n_terms")).over(reading.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = (longest.withColumn("apart", F.coalesce(F.col("position") >= reached, F.lit(True)).cast("int"))
+    reached = F.max(F.col("position") + F.col("n_terms")).over(reading.rangeBetween(Window.unboundedPreceding, -1))
+    longest_first = F.struct("position", (-F.col("n_terms")).alias("back"), "phrase")
+    stretches = (places.withColumn("apart", F.coalesce(F.col("position") >= reached, F.lit(True)).cast("int"))
                  .withColumn("stretch", F.sum("apart").over(reading))
-                 .groupBy("note_key", "stretch").agg(F.array_sort(F.collect_list(F.struct("position", "n_terms", "phrase"))).alias("places")))
+                 .groupBy("note_key", "stretch").agg(F.array_sort(F.collect_list(longest_first)).alias("places")))
     start = F.struct(F.lit(0).alias("next"), F.expr("cast(array() as array<struct<position: int, phrase: string>>)").alias("kept"))
     read = F.aggregate("places", start, lambda so_far, place: F.when(place["position"] < so_far["next"], so_far).otherwise(F.struct(
-        (place["position"] + place["n_terms"]).alias("next"),
+        (place["position"] - place["back"]).alias("next"),
         F.concat(so_far["kept"], F.array(F.struct(place["position"].alias("position"), place["phrase"].alias("phrase")))).alias("kept"))))
     return stretches.select("note_key", F.inline(read["kept"]))
 
 
-def annotate_notes(visits: DataFrame, phrases: DataFrame) -> DataFrame:
+def annotate_notes(notes: DataFrame, phrases: DataFrame) -> DataFrame:
     """Every phrase that a visit's note mentions, with its place and its number of codes.
 
-    ``visits`` has ``terms``, ``phrases`` has ``phrase, code``.  Null codes do not count.
+    ``notes`` are visits with ``note``, joined terms; they are read twice.  ``phrases`` has ``phrase, code``.
+    Null codes do not count.
     """
-    notes = visits.select(*VISIT, F.array_join("terms", " ").alias("note"))
     codes = phrases.groupBy("phrase").agg(F.count_distinct("code").alias("n_codes"))
     mentions = longest_mentions(phrase_places(notes, phrases)).join(codes, "phrase")
     return (notes.select(*VISIT, F.sha2("note", 256).alias("note_key")).join(mentions, "note_key")

@@ -174,12 +174,15 @@ def categorize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def annotate_visit_notes(spark: SparkSession, tables_dir: str, phrases_dir: str | None = None) -> DataFrame:
     """Every dictionary synonym that a visit's note mentions, so that coders need not read it whole.
 
-    The synonyms are stored with their codes, sorted, to look up the codes of a mention.
+    The synonyms are stored with their codes, sorted, to look up the codes of a mention.  The notes
+    are stored too, so that messages are parsed once.
     """
     phrases_dir = phrases_dir or new_run_dir(spark, "synonym-phrases")
     known = phrases.synonym_phrases(code_dictionary(spark, tables_dir), table(spark, tables_dir, "stop_terms"))
     known.orderBy("phrase", "code").write.mode("overwrite").parquet(phrases_dir)
-    return phrases.annotate_notes(clean_note_terms(spark, tables_dir), spark.read.schema(known.schema).parquet(phrases_dir))
+    notes, notes_dir = clean_note_terms(spark, tables_dir).select(*VISIT_KEY, F.array_join("terms", " ").alias("note")), new_run_dir(spark, "notes")
+    notes.write.parquet(notes_dir)
+    return phrases.annotate_notes(spark.read.schema(notes.schema).parquet(notes_dir), spark.read.schema(known.schema).parquet(phrases_dir))
 
 
 def visit_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
