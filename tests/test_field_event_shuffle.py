@@ -10,5 +10,9 @@ def exchanges(df):
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
 
 
+def test_stored_events_are_shuffled_by_segment(spark, small_tables):
+    assert exchanges(bus.ingest_feed_field_events(spark, small_tables)) == [["message_id", "segment_id", "seq", "message_date"]]
+
+
 def test_compacted_events_are_not_shuffled(spark, small_tables):
     assert exchanges(bus.compact_field_events(spark, small_tables)) == []
