@@ -14,5 +14,9 @@ def test_stored_events_are_shuffled_by_segment(spark, small_tables):
     assert exchanges(bus.ingest_feed_field_events(spark, small_tables)) == [["message_id", "segment_id", "seq", "message_date"]]
 
 
+def test_history_is_shuffled_by_segment(spark, small_tables):
+    assert exchanges(bus.field_events_as_of(spark, small_tables)) == [["message_id", "segment_id", "seq", "message_date"]]
+
+
 def test_compacted_events_are_not_shuffled(spark, small_tables):
     assert exchanges(bus.compact_field_events(spark, small_tables)) == []
