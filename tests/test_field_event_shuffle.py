@@ -2,6 +2,7 @@
 
 import re
 
+from clinstream.operators import tables
 from clinstream.plans import bus
 
 
@@ -20,3 +21,19 @@ def test_history_is_shuffled_by_segment(spark, small_tables):
 
 def test_compacted_events_are_not_shuffled(spark, small_tables):
     assert exchanges(bus.compact_field_events(spark, small_tables)) == []
+
+
+def test_distinct_events_are_shuffled_as_whole_segments(spark, small_tables):
+    assert exchanges(bus.distinct_field_events(spark, small_tables))[0] == [
+        "message_id", "segment_id", "seq", "message_date", "segment_value"]
+
+
+def test_equal_events_of_different_segments_count_once(spark):
+    # Made-up segments: a copy, other fields under the same text, nulls and no fields at all.
+    rows = [("A", "PID", 1, "x", [("PID_1", "1"), ("PID_1", "1"), (None, None)]), ("A", "PID", 1, "x", [("PID_1", "1"), (None, None)]),
+            ("A", "PID", 1, "x", [("PID_1", None), ("PID_1", "1")]), (None, None, None, None, [("PID_1", "1")]), (None, None, None, None, [("PID_1", "1")]),
+            ("B", "PID", 1, "x", None), ("C", "PID", 1, "x", [])]
+    segments = spark.createDataFrame(rows, "message_id string, segment_id string, seq int, segment_value string, "
+                                           "fields array<struct<field_id string, field_value string>>").selectExpr("*", "date'2024-01-01' AS message_date")
+    got = [(r.message_id, r.field_id, r.field_value) for r in tables.distinct_field_events(segments).collect()]
+    assert sorted(got, key=str) == sorted([("A", "PID_1", "1"), ("A", "PID_1", None), ("A", None, None), (None, "PID_1", "1")], key=str)
