@@ -2,7 +2,7 @@
 
 import re
 
-from clinstream.operators import tables
+from clinstream.operators import feed, ingest, tables
 from clinstream.plans import bus
 
 
@@ -19,6 +19,14 @@ def test_history_is_shuffled_by_segment(spark, small_tables):
     assert exchanges(bus.field_events_as_of(spark, small_tables)) == [["message_id", "segment_id", "seq", "message_date"]]
 
 
+def test_offered_events_are_shuffled_as_whole_segments(spark, small_tables):
+    offers = ingest.segment_offers(feed.classify_records(bus.feed(spark, small_tables)))
+    events = ingest.field_event_table(spark, "not-written").reduce(offers, unfold=ingest.list_fields)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert exchanges(events) == [["message_id", "segment_id", "seq", "message_date"]]
+    assert plan.index("arrays_zip") < plan.index("Exchange hashpartitioning")  # the plan lists the last step first
+
+
 def test_compacted_events_are_not_shuffled(spark, small_tables):
     assert exchanges(bus.compact_field_events(spark, small_tables)) == []
 
