@@ -128,6 +128,18 @@ def test_recommend_codes_lists_are_sorted_and_aligned(spark, small_tables):
         assert pairs == sorted(set(pairs), key=lambda p: (p[0].encode(), (p[1] or "").encode()))
 
 
+def test_visits_with_the_same_long_lists_lie_side_by_side(spark):
+    n_codes, n_visits = 4000, 600
+    visits = spark.range(n_visits).selectExpr("cast(id as string) message_id", "'n' patient_name", "date'2024-01-01' message_date",
+                                              "'r' reason_for_visit", "if(id % 2 = 0, 'Topic_1', 'Topic_2') issue")
+    codes = spark.range(n_codes).selectExpr("cast(id as string) code", "'c' component", "if(id % 2 = 0, 'Topic_1', 'Topic_2') issue")
+    for recommended in (recommend.recommend_codes(visits, codes), recommend.recommend_by_topic(visits, codes)):
+        parts = (recommended.groupBy(F.spark_partition_id().alias("part"))
+                 .agg(F.count("*").alias("n"), F.countDistinct(F.element_at("possible_codes", 1)).alias("lists")).collect())
+        assert sum(p.n for p in parts) == n_visits and len(parts) >= n_codes // recommend.CODES_PER_TASK
+        assert sum(p.lists > 1 for p in parts) <= 1
+
+
 def test_matches_share_topic(spark, small_tables):
     matches = jobs.visit_code_matches(spark, small_tables)
     labels = {(r.doc_kind, r.doc_id): r.issue for r in jobs.dominant_topic(spark, small_tables)
