@@ -3,9 +3,9 @@
 A code's score for a note is the weight of the terms both have, by the length of the code's own
 terms.  Codes are dealt to blocks of bounded size and notes to parts of bounded size.
 One task holds one block against one part and returns the best codes of each note,
-so only these are shuffled.  Within a task, terms go from the strongest to the weakest.
-As soon as no code can still reach the best ones by its remaining terms alone, common terms
-are only looked up for codes that are in already.
+so only these are shuffled.  Within a task, a note's terms add up their shares of all codes' scores
+in single precision: whole rows for common terms, single codes for rare ones.  Only the few codes
+that may be among the best are then scored exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CODES_PER_BLOCK, NOTES_PER_PART = 25_000, 20_000
+#: So many of a block's most common terms have a row with a share for every code: at most 26 MB.
+COMMON_TERMS = 256
 #: Scores are rounded to six places; whatever could round to the same must stay in.
 _SLACK = 2e-6
+#: The best code of each stretch of so many shows cheaply how good the best ones must be.
+_STRETCH = 64
 
 
 def term_weights(codes: DataFrame) -> DataFrame:
@@ -74,26 +78,32 @@ def _scorer(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         ends = np.cumsum(np.bincount(term_no))
         holders = np.split(owner[order], ends[:-1])  # ascending codes of each term
         weight = weights[order][ends - 1]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            most = np.array([w / length[h].min() if w > 0 else 0.0 for w, h in zip(weight, holders)])
-        number = {term: i for i, term in enumerate(vocabulary)}
-        total, found = np.zeros(len(codes)), []
+        number = {term: i for i, term in enumerate(vocabulary) if weight[i] > 0}
+        shares = {i: (weight[i] / length[holders[i]]).astype(np.float32) for i in number.values()}
+        width = -(-len(codes) // _STRETCH) * _STRETCH
+        common = sorted(shares, key=lambda i: -len(holders[i]))[:COMMON_TERMS]
+        rows = dict(zip(common, np.zeros((len(common), width), np.float32)))
+        for i, row in rows.items():
+            row[holders[i]] = shares[i]
+        near, found = np.zeros(width, np.float32), []
         for terms in notes["terms"]:
-            known = sorted((i for i in map(number.get, terms) if i is not None and weight[i] > 0), key=lambda i: -most[i])
-            left, seen, open_to_new = sum(most[i] for i in known), np.zeros(0, np.int64), True
+            known = [number[term] for term in terms if term in number]
+            if not known:
+                continue
+            near[:] = 0
             for i in known:
-                if open_to_new and len(seen) >= k:
-                    open_to_new = np.partition(total[seen] / length[seen], -k)[-k] <= left + _SLACK
-                codes_with = holders[i]
-                met = total[codes_with] > 0
-                if open_to_new:
-                    seen = np.append(seen, codes_with[~met])
+                if i in rows:
+                    near += rows[i]
                 else:
-                    codes_with = codes_with[met]
-                total[codes_with] += weight[i]
-                left -= most[i]
-            scores = np.round(total[seen] / length[seen], 6)
-            total[seen] = 0
+                    near[holders[i]] += shares[i]
+            tops = near.reshape(-1, _STRETCH).max(axis=1)
+            least = np.partition(tops, -k)[-k] if len(tops) >= k else 0
+            error = _SLACK + len(known) * np.finfo(np.float32).eps * tops.max()
+            seen = np.flatnonzero(near >= least - error) if least > error else np.flatnonzero(near)
+            total = np.zeros(len(seen))
+            for i in known:
+                total += weight[i] * (holders[i].take(np.searchsorted(holders[i], seen), mode="clip") == seen)
+            scores = np.round(total / length[seen], 6)
             best = np.lexsort((seen, -scores))[:k]
             found += [(terms, names[seen[j]], scores[j]) for j in best if scores[j] > 0]
         return pd.DataFrame(found, columns=["terms", "code", "score"])

@@ -1,8 +1,11 @@
 """Best codes and classes of visit notes, against plain Python over the same terms."""
 
 import math
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from clinstream.operators import best_codes, classify
@@ -40,6 +43,36 @@ def test_best_codes(spark, tables, block, request, monkeypatch):
         assert [c.encode() for c, _ in got] == [c for _, c in expected]
 
 
+def test_common_terms_are_cheap_to_score():
+    """Notes full of common terms take less time than adding up the codes of each of their terms one by one."""
+    rng, n_codes, n_terms = np.random.default_rng(7), 25_000, 40
+    weight = np.linspace(1.0, 2.0, n_terms)
+    has = rng.random((n_codes, n_terms)) < 1 / 3
+    has[:, 0] = True
+    held = pd.DataFrame({"code": [f"{i:05}" for i in range(n_codes)], "terms": [[f"t{t}" for t in np.flatnonzero(h)] for h in has],
+                         "weights": [weight[h] for h in has]})
+    asked = [sorted(rng.choice(n_terms, 15, replace=False)) for _ in range(300)]
+    notes = pd.DataFrame({"terms": [[f"t{t}" for t in terms] for terms in asked]})
+    score = best_codes._scorer(10)
+    begun = time.process_time()
+    score(notes[:1], held)
+    ready = time.process_time()
+    found = score(notes, held)
+    taken = time.process_time() - ready - (ready - begun)
+
+    holders, length, total = [np.flatnonzero(h) for h in has.T], np.sqrt(has @ weight), np.zeros(n_codes)
+    begun = time.process_time()
+    for terms in asked:
+        total[:] = 0
+        for t in terms:
+            total[holders[t]] += weight[t]
+    assert taken < time.process_time() - begun
+    scores = np.round(total / length, 6)
+    best = np.lexsort((np.arange(n_codes), -scores))[:10]
+    last = found.tail(10)
+    assert list(last["code"]) == [f"{i:05}" for i in best] and list(last["score"]) == pytest.approx(list(scores[best]), abs=1.1e-6)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_categories(spark, tables, request):
     tables = request.getfixturevalue(tables)
