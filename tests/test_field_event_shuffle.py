@@ -4,6 +4,8 @@ import re
 
 from clinstream.operators import feed, ingest, tables
 from clinstream.plans import bus
+from clinstream.sources.keyed_table import KeyedTable
+from clinstream.streaming import ingest as streamed
 
 
 def exchanges(df):
@@ -27,6 +29,19 @@ def test_offered_events_are_shuffled_as_whole_segments(spark, small_tables):
     assert plan.index("arrays_zip") < plan.index("Exchange hashpartitioning")  # the plan lists the last step first
 
 
+def test_large_batches_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    """Segments grow when their fields are listed, so the number of records decides how many tasks share them."""
+    dealt = []
+    monkeypatch.setattr(streamed, "RECORDS_PER_TASK", 2)
+    monkeypatch.setattr(KeyedTable, "write_batch", lambda table, rows, batch_id, unfold=None, tasks=None: dealt.append(tasks) or 0)
+    cores = spark.sparkContext.defaultParallelism
+    records = spark.range(2 * cores + 2).selectExpr("0 AS partition", "id AS offset", "timestamp'2024-01-01' AS timestamp", "cast('{}' AS binary) AS value")
+    target = streamed.FeedIngest(spark, str(tmp_path), patients_enabled=False)
+    target.process_batch(records, 0)
+    target.process_batch(records.limit(2), 1)
+    assert dealt == [cores + 1, None]
+
+
 def test_compacted_events_are_not_shuffled(spark, small_tables):
     assert exchanges(bus.compact_field_events(spark, small_tables)) == []
 
